@@ -125,6 +125,12 @@ def hours_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(24,6)").cast("double") / F.lit(3600.0)
 
 
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, without any zone."""
+    since = (ts - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).cast("decimal(24,6)")
+    return (since * F.lit(1_000_000)).cast("bigint")
+
+
 def day_label(ts: Column) -> Column:
     """``yyyy-MM-dd`` of a timestamp."""
     return F.to_date(ts).cast("string")

@@ -41,7 +41,16 @@ def validation_rules() -> list[tuple[str, Column]]:
     ]
 
 
-RULE_CODES = [code for code, _ in validation_rules()]
+# Rule codes in reporting order (the codes of :func:`validation_rules`).
+RULE_CODES = [
+    "missing_ticket_id",
+    "invalid_created_at",
+    "invalid_priority",
+    "invalid_status",
+    "invalid_first_response",
+    "missing_resolved_at",
+    "resolved_before_created",
+]
 
 
 def rejection_reason() -> Column:
