@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.plans import cleaning, quality, reports, trends
+from deskmetrics.plans import cleaning, quality, reports, sql_reports, trends
 from deskmetrics.sources.exports import read_ticket_exports
 from deskmetrics.sources.targets import read_sla_targets
 
@@ -167,3 +167,25 @@ repeat_contact_customers = _report(trends.repeat_contact_customers)
 def open_backlog_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = raw_tickets(spark, base_dir)
     return trends.open_backlog_aging(cleaning.clean_tickets(raw, sla_targets(spark, base_dir)), raw)
+
+
+# SQL reports ---------------------------------------------------------------
+
+
+def _sql_report(name: str):
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        return sql_reports.run_sql_report(spark, clean_table(spark, base_dir), sql_reports.SQL_REPORTS[name])
+
+    run.__name__ = name
+    run.__doc__ = f"The {name} SQL report over the published clean table."
+    return run
+
+
+sql_kpi_summary = _sql_report("sql_kpi_summary")
+sql_team_performance = _sql_report("sql_team_performance")
+sql_top_categories = _sql_report("sql_top_categories")
+sql_priority_sla = _sql_report("sql_priority_sla")
+sql_monthly_trend = _sql_report("sql_monthly_trend")
+sql_reopen_by_category = _sql_report("sql_reopen_by_category")
+sql_team_performance_brief = _sql_report("sql_team_performance_brief")
+sql_priority_sla_by_volume = _sql_report("sql_priority_sla_by_volume")
