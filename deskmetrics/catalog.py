@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmetrics.plans import cleaning, quality, reports, sql_reports, trends
+from deskmetrics.plans import feed_cleaning
+from deskmetrics.sources import feed
 from deskmetrics.sources.exports import read_ticket_exports
 from deskmetrics.sources.targets import read_sla_targets
 
@@ -189,3 +191,20 @@ sql_monthly_trend = _sql_report("sql_monthly_trend")
 sql_reopen_by_category = _sql_report("sql_reopen_by_category")
 sql_team_performance_brief = _sql_report("sql_team_performance_brief")
 sql_priority_sla_by_volume = _sql_report("sql_priority_sla_by_volume")
+
+
+# Message feed --------------------------------------------------------------
+
+
+def raw_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.read_ticket_feed(spark, table_path(base_dir, "ticket_feed"))
+
+
+def ingest_ticket_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed feed events (redeliveries dropped, unreadable payloads left to the quarantine)."""
+    return feed.ingest_ticket_feed(raw_feed(spark, base_dir)).events
+
+
+def clean_feed_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean ticket table of feed tickets."""
+    return feed_cleaning.clean_feed_tickets(raw_feed(spark, base_dir), sla_targets(spark, base_dir)).clean

@@ -3,7 +3,8 @@
 Each ``duckdb/<query>.sql`` file holds the final SELECT of one query. The
 shared cleaning steps (``duckdb/_cleaning.sql``) are common table
 expressions over the raw ``ticket_exports`` and ``sla_targets`` tables; the
-feed queries add ``duckdb/_feed.sql`` over ``ticket_feed``. The files are
+feed queries add ``duckdb/_feed.sql`` over ``ticket_feed``; a file whose
+first line starts with ``-- standalone`` is a complete statement. The files are
 written in DuckDB's dialect with its own parsing functions, so agreement
 with the Spark jobs is evidence that both read the rules the same way.
 """
@@ -27,6 +28,8 @@ def available() -> list[str]:
 def expected_sql(name: str) -> str:
     """Full DuckDB statement for query ``name``, shared steps included."""
     body = _read(name).strip().rstrip(";")
+    if body.startswith("-- standalone"):
+        return body
     base = _read("_cleaning").strip()
     if body.startswith("-- uses feed"):
         base = base + ",\n" + _read("_feed").strip().removeprefix("WITH").strip()

@@ -29,25 +29,30 @@ def read_ticket_feed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def payload_schema() -> str:
+    """The payload's 14 ticket fields, all read as text."""
+    return ", ".join(f"`{c}` string" for c in TICKET_FIELDS)
+
+
 def parse_feed_events(events: DataFrame) -> DataFrame:
     """Parse each payload; adds the 14 ticket fields as text and a ``payload_error`` code.
 
-    The payload is read as a semi-structured VARIANT value, so a JSON number
-    keeps its literal decimal text (``45.0`` stays ``'45.0'``) and a JSON
-    string gives its unescaped value. Absent fields and JSON null give NULL;
-    unknown fields are ignored. ``payload_error`` is ``null_payload``,
+    Fields are read with a declared all-text schema, so a JSON string gives
+    its unescaped value and a JSON number its text (``45.0`` stays
+    ``'45.0'``). Absent fields and JSON null give NULL; unknown fields such
+    as ``schema_version`` are ignored. ``payload_error`` is ``null_payload``,
     ``malformed_json`` or ``not_an_object`` for unreadable events, NULL
     otherwise.
     """
-    parsed = events.withColumn("_doc", F.try_parse_json("payload"))
-    kind = F.schema_of_variant("_doc")
+    valid = F.try_parse_json(F.col("payload")).isNotNull()
+    is_object = F.col("payload").rlike(r"^[ \t\r\n]*\{")
     error = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
-        .when(F.col("_doc").isNull(), F.lit("malformed_json"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_an_object"))
+        .when(~valid, F.lit("malformed_json"))
+        .when(~is_object, F.lit("not_an_object"))
     )
-    fields = {c: F.try_variant_get("_doc", f"$['{c}']", "string") for c in TICKET_FIELDS}
-    return parsed.withColumn("payload_error", error).withColumns(fields).drop("_doc")
+    parsed = events.withColumn("payload_error", error).withColumn("_doc", F.from_json("payload", payload_schema()))
+    return parsed.withColumns({c: F.col("_doc")[c] for c in TICKET_FIELDS}).drop("_doc")
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
