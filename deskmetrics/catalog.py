@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.plans import cleaning, quality, reports, sql_reports, trends
+from deskmetrics.plans import cleaning, pipeline, quality, reports, sql_reports, trends
+from deskmetrics.session import new_run_dir
+from deskmetrics.streaming import feed as stream_feed
+from deskmetrics.streaming import tickets as stream_tickets
 from deskmetrics.plans import feed_cleaning
 from deskmetrics.sources import feed
 from deskmetrics.sources.exports import read_ticket_exports
@@ -208,3 +211,78 @@ def ingest_ticket_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_feed_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean ticket table of feed tickets."""
     return feed_cleaning.clean_feed_tickets(raw_feed(spark, base_dir), sla_targets(spark, base_dir)).clean
+
+
+# Publishing runs -----------------------------------------------------------
+
+
+def publish_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the four standard reports under a fresh run folder; returns what was written."""
+    return pipeline.publish_reports(spark, clean_table(spark, base_dir), new_run_dir(spark, "publish_reports"))
+
+
+def run_sql_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the exported SQL reports and write each under its name; returns what was written."""
+    return pipeline.run_sql_reports(spark, clean_table(spark, base_dir), new_run_dir(spark, "run_sql_reports"))
+
+
+def run_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole job from raw exports to every output; returns what was written."""
+    return pipeline.run_all_reports(
+        spark, raw_tickets(spark, base_dir), sla_targets(spark, base_dir), new_run_dir(spark, "run_all_reports")
+    )
+
+
+# Streaming -----------------------------------------------------------------
+
+
+def _stream_source(base_dir: str, name: str) -> str:
+    # A file-stream source needs a folder or a glob; a glob names the one table file.
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def _export_stream_run(spark: SparkSession, base_dir: str, job: str) -> str:
+    run = new_run_dir(spark, job)
+    lines = stream_tickets.read_export_stream(spark, _stream_source(base_dir, "ticket_exports"))
+    stream = stream_tickets.start_ticket_stream(lines, sla_targets(spark, base_dir), f"{run}/out", f"{run}/checkpoint")
+    stream.wait()
+    return f"{run}/out"
+
+
+def stream_clean_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the exports through the cleaning job; returns the resulting clean table."""
+    return stream_tickets.read_clean_tickets(spark, _export_stream_run(spark, base_dir, "stream_clean_tickets"))
+
+
+def stream_weekly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream_tickets.read_weekly_volume(spark, _export_stream_run(spark, base_dir, "stream_weekly_volume"))
+
+
+def stream_team_sla(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream_tickets.read_team_performance(spark, _export_stream_run(spark, base_dir, "stream_team_sla"))
+
+
+def stream_kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream_tickets.read_kpi_summary(spark, _export_stream_run(spark, base_dir, "stream_kpi_summary"))
+
+
+def stream_breach_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream_tickets.read_open_alerts(spark, _export_stream_run(spark, base_dir, "stream_breach_alerts"))
+
+
+def stream_feed_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_feed_tickets")
+    events = stream_feed.read_feed_stream(spark, _stream_source(base_dir, "ticket_feed"))
+    tickets, unreadable = stream_feed.start_feed_ticket_stream(
+        events, sla_targets(spark, base_dir), f"{run}/out", f"{run}/checkpoint"
+    )
+    tickets.wait()
+    unreadable.awaitTermination()
+    return stream_tickets.read_clean_tickets(spark, f"{run}/out")
+
+
+def stream_feed_hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_feed_hourly_volume")
+    events = stream_feed.read_feed_stream(spark, _stream_source(base_dir, "ticket_feed"))
+    stream_feed.start_hourly_volume_stream(events, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return stream_feed.read_hourly_volume(spark, f"{run}/out")

@@ -26,20 +26,28 @@ def exact_percentiles(
     value_col: str,
     probs: dict[str, float],
     bucket_width: float = 1.0,
+    count_col: str | None = None,
 ) -> DataFrame:
     """One row per group with ``n`` (non-NULL values) and one column per entry of ``probs``.
 
     ``probs`` maps output column names to fractions in [0, 1]. ``bucket_width``
     sets the coarse buckets of the first pass; choose it so that a bucket
-    holds few distinct values (one hour for durations in hours).
+    holds few distinct values (one hour for durations in hours). With
+    ``count_col``, each input row stands for that many copies of its value
+    (rows with a count of 0 or less are ignored).
     """
     g = list(group_cols)
     if not g:
         # A whole-table percentile uses one constant group.
-        result = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, probs, bucket_width)
+        result = exact_percentiles(
+            df.withColumn("_all", F.lit(0)), ["_all"], value_col, probs, bucket_width, count_col
+        )
         return result.drop("_all")
-    values = df.select(*g, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    counted = values.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    weight = F.lit(1).cast("bigint") if count_col is None else F.col(count_col).cast("bigint")
+    values = df.select(*g, F.col(value_col).alias("_v"), weight.alias("_w")).filter(
+        F.col("_v").isNotNull() & (F.col("_w") > 0)
+    )
+    counted = values.groupBy(*g, "_v").agg(F.sum("_w").alias("_c"))
     bucketed = counted.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
     buckets = bucketed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bn"))
     by_group = Window.partitionBy(*g)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,19 @@ def build_session(app_name: str = "deskmetrics", master: str | None = None, conf
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs write their outputs below it."""
+    """The shared folder named by ``spark.checkpoint.dir``; jobs write their outputs below it.
+
+    On a cluster the setting is required, since only a shared folder
+    survives the loss of an executor. A local-mode session without it gets a
+    fresh folder of its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="deskmetrics-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
