@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,23 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under :func:`work_root`."""
     return f"{work_root(spark)}/deskmetrics/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per SparkContext).
+
+    The streaming state functions run in Python workers, which import them
+    by module name. The package folder is zipped and added with
+    ``addPyFile`` so executors receive it from the driver.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_deskmetrics_shipped", False):
+        return
+    package_dir = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="deskmetrics-pkg-")) / "deskmetrics.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package_dir.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("deskmetrics") / path.relative_to(package_dir))
+    sc.addPyFile(str(archive))
+    sc._deskmetrics_shipped = True

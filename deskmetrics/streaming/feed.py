@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deskmetrics.plans.feed_cleaning import feed_raw_rows
 from deskmetrics.schemas import FEED_SCHEMA
+from deskmetrics.session import ship_package
 from deskmetrics.sources.feed import parse_feed_events
 from deskmetrics.streaming.tickets import TicketStream, start_ticket_stream
 
@@ -93,6 +94,7 @@ def start_hourly_volume_stream(
         "payload",
         F.date_trunc("hour", F.col("event_time")).alias("window_start"),
     )
+    ship_package(events.sparkSession)
     deliveries = keyed.groupBy("ticket_key", "payload").applyInPandasWithState(
         first_delivery_state, DELIVERY_SCHEMA, "offset long, hour_us long", "update", GroupStateTimeout.NoTimeout
     )

@@ -6,103 +6,104 @@ order. Exact copies share a content key, and a content's position is that
 of its earliest copy. The state keeps every distinct version tied at the
 current greatest updated_at (usually one), so the outcome does not depend on
 how lines are split into micro-batches or in what order batches hold them.
+
+Times cross the Python boundary as microseconds since 1970-01-01 (no zone),
+which keeps the per-ticket work to plain Python values.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
-# Fields carried through the state for each version, with their kind.
-STATE_FIELDS = [
-    ("ticket_id", "str"),
-    ("created_at", "ts"),
-    ("resolved_at", "ts"),
-    ("updated_at", "ts"),
-    ("customer_id", "str"),
-    ("channel", "str"),
-    ("priority", "str"),
-    ("category", "str"),
-    ("assigned_team", "str"),
-    ("status", "str"),
-    ("first_response_minutes", "float"),
-    ("csat_score", "float"),
-    ("reopened_count", "float"),
-    ("source_system", "str"),
-    ("first_response_target_min", "int"),
-    ("resolution_target_hours", "int"),
+from deskmetrics.functions.times import ntz_micros
+
+# Version fields carried through the state, in output order.
+VERSION_FIELDS = [
+    "ticket_id",
+    "created_at",
+    "resolved_at",
+    "updated_at",
+    "customer_id",
+    "channel",
+    "priority",
+    "category",
+    "assigned_team",
+    "status",
+    "first_response_minutes",
+    "csat_score",
+    "reopened_count",
+    "source_system",
+    "first_response_target_min",
+    "resolution_target_hours",
 ]
+TIME_FIELDS = ["created_at", "resolved_at", "updated_at"]
 
 STATE_SCHEMA = "best string, versions string"
 
 CHANGE_SCHEMA = (
-    "_change int, ticket_id string, created_at timestamp_ntz, resolved_at timestamp_ntz, "
-    "updated_at timestamp_ntz, customer_id string, channel string, priority string, category string, "
-    "assigned_team string, status string, first_response_minutes double, csat_score double, "
-    "reopened_count double, source_system string, first_response_target_min int, resolution_target_hours int"
+    "_change int, ticket_id string, created_at double, resolved_at double, updated_at double, "
+    "customer_id string, channel string, priority string, category string, assigned_team string, "
+    "status string, first_response_minutes double, csat_score double, reopened_count double, "
+    "source_system string, first_response_target_min int, resolution_target_hours int"
 )
+_OUTPUT_COLUMNS = ["_change"] + VERSION_FIELDS
+
+
+def to_state_input(df: DataFrame) -> DataFrame:
+    """Times as microseconds, ready for :func:`keep_latest_state`."""
+    return df.withColumns({c: ntz_micros(F.col(c)) for c in TIME_FIELDS})
+
 
+def _from_micros(c: str) -> Column:
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    seconds = (F.col(c) / F.lit(1_000_000.0)).cast("decimal(20,6)")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
-def _plain(value, kind):
-    if value is None or (isinstance(value, float) and np.isnan(value)) or value is pd.NaT:
+
+def from_state_output(df: DataFrame) -> DataFrame:
+    """Turn the microsecond times of the state output back into ``timestamp_ntz``."""
+    return df.withColumns({c: _from_micros(c) for c in TIME_FIELDS})
+
+
+def _clean(value):
+    if value is None:
+        return None
+    if isinstance(value, float) and math.isnan(value):
         return None
-    if kind == "ts":
-        return int(pd.Timestamp(value).value // 1000)
-    if kind == "float":
-        return float(value)
-    if kind == "int":
-        return int(value)
-    return str(value)
-
-
-def _version(row) -> dict:
-    out = {name: _plain(row[name], kind) for name, kind in STATE_FIELDS}
-    out["_ukey"] = int(row["_ukey"])
-    out["_pos"] = str(row["_pos"])
-    out["_content"] = str(row["_content"])
-    return out
-
-
-def _frame(change: int, versions: list[dict]) -> pd.DataFrame:
-    data = {"_change": [change] * len(versions)}
-    for name, kind in STATE_FIELDS:
-        values = [v[name] for v in versions]
-        if kind == "ts":
-            data[name] = pd.to_datetime(pd.Series(values, dtype="float64"), unit="us")
-        elif kind == "float":
-            data[name] = pd.Series(values, dtype="float64")
-        elif kind == "int":
-            data[name] = pd.Series(values, dtype="Int32")
-        else:
-            data[name] = pd.Series(values, dtype="object")
-    return pd.DataFrame(data)
+    if hasattr(value, "item"):
+        return value.item()
+    return value
 
 
 def keep_latest_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge a batch of valid versions of one ticket into its state; emit -1/+1 when the winner changes."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values("_pos", kind="stable").drop_duplicates("_content", keep="first")
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     best, versions = None, {}
     if state.exists:
         best_content, stored = state.get
         versions = {v["_content"]: v for v in json.loads(stored)}
         best = versions.get(best_content)
-    for _, row in rows.iterrows():
-        version = _version(row)
+    names = list(rows.columns)
+    columns = [rows[c].tolist() for c in names]
+    for values in zip(*columns):
+        version = {k: _clean(v) for k, v in zip(names, values)}
         seen = versions.get(version["_content"])
-        if seen is not None and seen["_pos"] <= version["_pos"]:
-            continue
-        versions[version["_content"]] = version
+        if seen is None or version["_pos"] < seen["_pos"]:
+            versions[version["_content"]] = version
     top_u = max(v["_ukey"] for v in versions.values())
-    tied = {c: v for c, v in versions.items() if v["_ukey"] == top_u}
-    winner = max(tied.values(), key=lambda v: v["_pos"])
-    state.update((winner["_content"], json.dumps(list(tied.values()))))
+    tied = [v for v in versions.values() if v["_ukey"] == top_u]
+    winner = max(tied, key=lambda v: v["_pos"])
+    state.update((winner["_content"], json.dumps(tied)))
     if best is not None and best["_content"] == winner["_content"]:
         return
-    if best is not None:
-        yield _frame(-1, [best])
-    yield _frame(1, [winner])
+    out = [] if best is None else [dict(best, _change=-1)]
+    out.append(dict(winner, _change=1))
+    yield pd.DataFrame({c: [v.get(c) for v in out] for c in _OUTPUT_COLUMNS})
