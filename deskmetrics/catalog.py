@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.plans import cleaning, pipeline, quality, reports, sql_reports, trends
+from deskmetrics.plans import cleaning, incremental, pipeline, quality, reports, sql_reports, trends
 from deskmetrics.session import new_run_dir
 from deskmetrics.streaming import feed as stream_feed
 from deskmetrics.streaming import tickets as stream_tickets
@@ -286,3 +286,31 @@ def stream_feed_hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     events = stream_feed.read_feed_stream(spark, _stream_source(base_dir, "ticket_feed"))
     stream_feed.start_hourly_volume_stream(events, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return stream_feed.read_hourly_volume(spark, f"{run}/out")
+
+
+# Incremental merge ---------------------------------------------------------
+
+
+def merge_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the exports to maintained tables quarter by quarter of export time; returns the clean table.
+
+    Each quarter's files are one merge (a range filter on exported_at that
+    reaches the Parquet scan); the result equals a full clean over all files
+    applied.
+    """
+    from pyspark.sql import functions as F
+
+    root = new_run_dir(spark, "merge_ticket_export")
+    lines = raw_tickets(spark, base_dir)
+    targets = sla_targets(spark, base_dir)
+    quarter = F.date_trunc("quarter", F.col("exported_at"))
+    starts = [r[0] for r in lines.select(quarter.alias("q")).distinct().orderBy("q").collect()]
+    state = incremental.committed(spark, root)
+    for i, start in enumerate(starts):
+        chunk = lines.filter(F.col("exported_at") >= F.lit(start))
+        if i + 1 < len(starts):
+            chunk = chunk.filter(F.col("exported_at") < F.lit(starts[i + 1]))
+        state = incremental.merge_export_files(spark, root, chunk, targets)
+    if state.seq == 0:
+        return cleaning.clean_tickets(lines, targets)
+    return incremental.maintained_clean(spark, state)
