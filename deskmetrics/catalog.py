@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.plans import cleaning, incremental, pipeline, quality, reports, sql_reports, trends
+from deskmetrics.plans import cleaning, estimates, incremental, models, pipeline, quality, reports, sql_reports, trends
 from deskmetrics.session import new_run_dir
 from deskmetrics.streaming import feed as stream_feed
 from deskmetrics.streaming import tickets as stream_tickets
@@ -314,3 +314,17 @@ def merge_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
     if state.seq == 0:
         return cleaning.clean_tickets(lines, targets)
     return incremental.maintained_clean(spark, state)
+
+
+# Estimates and models ------------------------------------------------------
+
+approx_resolution_quantiles = _report(estimates.approx_resolution_quantiles)
+approx_distinct_customers_by_week = _report(estimates.approx_distinct_customers_by_week)
+breach_risk_model = _report(models.breach_risk_model)
+csat_prediction = _report(models.csat_prediction)
+ticket_clusters = _report(models.ticket_clusters)
+weekly_volume_forecast = _report(models.weekly_volume_forecast)
+
+
+def approx_top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimates.approx_top_customers(raw_tickets(spark, base_dir))
