@@ -24,6 +24,7 @@ WITH scan AS (
 distinct_rows AS (
     SELECT * EXCLUDE (copy_no) FROM (
         SELECT ticket_id, created_at, resolved_at, updated_at, customer_id, channel, priority, category, assigned_team, status, first_response_minutes, csat_score, reopened_count, source_system, exported_at AS p_exp, export_file AS p_file, line_no AS p_line,
+               to_json(struct_pack(ticket_id := ticket_id, created_at := created_at, resolved_at := resolved_at, updated_at := updated_at, customer_id := customer_id, channel := channel, priority := priority, category := category, assigned_team := assigned_team, status := status, first_response_minutes := first_response_minutes, csat_score := csat_score, reopened_count := reopened_count, source_system := source_system)) AS content_key,
                row_number() OVER (PARTITION BY ticket_id, created_at, resolved_at, updated_at, customer_id, channel, priority, category, assigned_team, status, first_response_minutes, csat_score, reopened_count, source_system ORDER BY exported_at, export_file, line_no) AS copy_no
         FROM scan
     ) WHERE copy_no = 1
@@ -44,7 +45,7 @@ typed AS (
         CASE WHEN regexp_full_match(regexp_replace(csat_score, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(csat_score, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) END AS csat_raw,
         CASE WHEN regexp_full_match(regexp_replace(reopened_count, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(reopened_count, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) END AS reopened_count,
         CASE WHEN array_to_string(list_transform(regexp_extract_all(regexp_replace(source_system, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '(\p{L}+|\P{L}+)'), lambda w: upper(w[1]) || lower(w[2:])), '') = 'Crm' THEN 'CRM' ELSE array_to_string(list_transform(regexp_extract_all(regexp_replace(source_system, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '(\p{L}+|\P{L}+)'), lambda w: upper(w[1]) || lower(w[2:])), '') END AS source_system,
-        p_exp, p_file, p_line
+        p_exp, p_file, p_line, content_key
     FROM distinct_rows
 ),
 checked AS (
