@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.functions.reuse import per_context
+
 # Cell values that mean "missing" in a ticket export, compared exactly,
 # untrimmed and case-sensitively (the default missing-value tokens of common
 # CSV readers).
@@ -32,11 +34,16 @@ MISSING_TOKENS = [
 # Characters treated as white space when a value is stripped: the ASCII
 # controls tab to carriage return and 0x1C-0x1F, space, next line, no-break
 # space and the Unicode space separators.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+
+# Labels made only of ASCII letters and spaces: title case is then exactly
+# Spark's initcap, which skips the general letter-run path.
+_ASCII_LETTERS_AND_SPACE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz "
+
 
 # Whole-value fixes applied after title case, per label column: acronyms that
 # title case would otherwise spoil.
@@ -68,7 +75,7 @@ def null_if_missing(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def title_case(c: Column | str) -> Column:
@@ -77,9 +84,11 @@ def title_case(c: Column | str) -> Column:
     Characters that are not letters are kept as they are, so ``e-mail bounce``
     becomes ``E-Mail Bounce`` and ``2fa`` becomes ``2Fa``.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    value = _col(c)
+    runs = F.regexp_extract_all(value, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(runs, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))))
-    return F.array_join(cased, "")
+    plain = (F.length(value) > 0) & (F.translate(value, _ASCII_LETTERS_AND_SPACE, "") == "")
+    return F.when(plain, F.initcap(value)).otherwise(F.array_join(cased, ""))
 
 
 def fix_label(value: Column, column_name: str) -> Column:
@@ -104,15 +113,30 @@ def normalize_label(c: Column | str, column_name: str) -> Column:
     return fix_label(title_case(strip_space(c)), column_name)
 
 
+def label_stages(columns: list[str]) -> tuple[list[dict], list[str]]:
+    """Staged projections that clean the named label columns, and the helper columns to drop."""
+    return _label_stages(tuple(columns))
+
+
+@per_context
+def _label_stages(columns: tuple[str, ...]) -> tuple[list[dict], list[str]]:
+    stages = [
+        {f"__{c}_title": title_case(strip_space(F.col(c))) for c in columns},
+        {c: fix_label(F.col(f"__{c}_title"), c) for c in columns},
+    ]
+    return stages, [f"__{c}_title" for c in columns]
+
+
 def with_normalized_labels(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace each named label column by its cleaned value (see :func:`normalize_label`).
 
     The title-cased value is staged in a helper column so that the acronym
     fixes do not repeat the regular-expression work.
     """
-    staged = df.withColumns({f"__{c}_title": title_case(strip_space(F.col(c))) for c in columns})
-    fixed = staged.withColumns({c: fix_label(F.col(f"__{c}_title"), c) for c in columns})
-    return fixed.drop(*[f"__{c}_title" for c in columns])
+    stages, helpers = label_stages(columns)
+    for stage in stages:
+        df = df.withColumns(stage)
+    return df.drop(*helpers)
 
 
 def report_label(c: Column | str) -> Column:

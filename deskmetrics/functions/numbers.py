@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.labels import WHITESPACE_CLASS, strip_space
+from deskmetrics.functions.labels import strip_space
 
 # A plain decimal number: optional sign, digits with at most one decimal
 # point (at least one digit), optional exponent.
@@ -18,13 +18,24 @@ def parse_number(c: Column | str) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
+def number_stages(columns: list[str]) -> tuple[list[dict], list[str]]:
+    """Staged projections that parse the named raw numeric columns, and the helper columns to drop."""
+    stages = [
+        {f"__{c}_text": strip_space(F.col(c)) for c in columns},
+        {
+            c: F.when(F.col(f"__{c}_text").rlike(NUMBER_PATTERN), F.col(f"__{c}_text").try_cast("double"))
+            for c in columns
+        },
+    ]
+    return stages, [f"__{c}_text" for c in columns]
+
+
 def with_parsed_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace each named raw numeric column by its parsed double (see :func:`parse_number`)."""
-    staged = df.withColumns({f"__{c}_text": strip_space(F.col(c)) for c in columns})
-    parsed = staged.withColumns(
-        {c: F.when(F.col(f"__{c}_text").rlike(NUMBER_PATTERN), F.col(f"__{c}_text").try_cast("double")) for c in columns}
-    )
-    return parsed.drop(*[f"__{c}_text" for c in columns])
+    stages, helpers = number_stages(columns)
+    for stage in stages:
+        df = df.withColumns(stage)
+    return df.drop(*helpers)
 
 
 def r2(c: Column) -> Column:
@@ -47,4 +58,4 @@ def sql_pct(rate: Column) -> Column:
     return F.round(rate * F.lit(100.0), 2)
 
 
-__all__ = ["NUMBER_PATTERN", "WHITESPACE_CLASS", "parse_number", "with_parsed_numbers", "r2", "pct", "sql_r2", "sql_pct"]
+__all__ = ["NUMBER_PATTERN", "parse_number", "with_parsed_numbers", "r2", "pct", "sql_r2", "sql_pct"]

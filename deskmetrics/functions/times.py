@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.labels import strip_space
+from deskmetrics.functions.reuse import per_context
 
 _D12 = "([0-9]{1,2})"
 _TIME = r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?"
@@ -50,13 +51,14 @@ MONTH_ABBREVIATIONS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
 def _int(part: Column) -> Column:
-    return part.try_cast("int")
+    # Parts are digits or empty (the layouts guarantee it); an empty part is NULL.
+    return F.when(F.length(part) > 0, part.cast("int"))
 
 
 def _month(part: Column) -> Column:
     named = F.instr(F.lit(MONTH_ABBREVIATIONS), F.lower(part))
-    by_name = F.when((F.length(part) == 3) & (named % 3 == 1), (named + 2) / 3).cast("int")
-    return F.coalesce(_int(part), by_name)
+    by_name = F.when(named % 3 == 1, (named + 2) / 3).cast("int")
+    return F.when(F.length(part) == 3, by_name).otherwise(_int(part))
 
 
 def assemble_time(parts: Column) -> Column:
@@ -83,28 +85,122 @@ def split_parts(canonical: Column) -> Column:
     return F.split(canonical, r"\|", -1)
 
 
+def _at(text: Column, pos: int, char: str) -> Column:
+    return F.substring(text, pos, 1) == F.lit(char)
+
+
+def _num(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).cast("int")
+
+
+def _checked(year, month, day, hour, minute, second) -> Column:
+    ok = (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
+def fixed_width_time(text: Column) -> tuple[Column, Column]:
+    """(applies, value) for the zero-padded layouts that exports mostly use.
+
+    Recognized without regular expressions: the text with its digits
+    removed must be exactly the layout's separators, at the layout's
+    positions, so every other character is a digit. The value is the same
+    as the general readings give: yyyy-MM-dd[ HH:mm[:ss]] and
+    yyyy-MM-ddTHH:mm:ss read year first; dd/MM/yyyy HH:mm and
+    MM/dd/yyyy hh:mm AM/PM read day first, else month first.
+    """
+    seps = F.translate(text, "0123456789", "")
+    n = F.length(text)
+    year_first = (
+        ((n == 10) & (seps == "--"))
+        | ((n == 16) & (seps == "-- :") & _at(text, 14, ":"))
+        | ((n == 19) & seps.isin("-- ::", "--T::") & _at(text, 14, ":") & _at(text, 17, ":"))
+    ) & _at(text, 5, "-") & _at(text, 8, "-")
+    clock = F.when(n >= 16, _num(text, 12, 2)).otherwise(0)
+    minute = F.when(n >= 16, _num(text, 15, 2)).otherwise(0)
+    second = F.when(n == 19, _num(text, 18, 2)).otherwise(0)
+    year_first_value = _checked(_num(text, 1, 4), _num(text, 6, 2), _num(text, 9, 2), clock, minute, second)
+
+    numeric_date = _at(text, 3, "/") & _at(text, 6, "/") & _at(text, 11, " ") & _at(text, 14, ":")
+    day_month_24h = (n == 16) & (seps == "// :") & numeric_date
+    half = F.upper(F.substring(text, 18, 2))
+    day_month_12h = (n == 19) & F.upper(seps).isin("// : AM", "// : PM") & numeric_date & _at(text, 17, " ")
+    h12 = _num(text, 12, 2)
+    hour24 = F.when(day_month_24h, h12).when(
+        (h12 >= 1) & (h12 <= 12), h12 % 12 + F.when(half == "PM", 12).otherwise(0)
+    )
+    first, second_part, yr, mins = _num(text, 1, 2), _num(text, 4, 2), _num(text, 7, 4), _num(text, 15, 2)
+    day_month_value = F.coalesce(
+        _checked(yr, second_part, first, hour24, mins, F.lit(0)),
+        _checked(yr, first, second_part, hour24, mins, F.lit(0)),
+    )
+    applies = year_first | day_month_24h | day_month_12h
+    value = F.when(year_first, year_first_value).when(day_month_24h | day_month_12h, day_month_value)
+    return applies, value
+
+
+def time_stages(columns: list[str]) -> tuple[list[dict], list[str]]:
+    """Staged projections that parse the named raw time columns (see :func:`_time_stages`)."""
+    return _time_stages(tuple(columns))
+
+
+@per_context
+def _time_stages(columns: tuple[str, ...]) -> tuple[list[dict], list[str]]:
+    """Staged projections that parse the named raw time columns, and the helper columns to drop.
+
+    Stage 1 strips the text; stage 2 applies the fixed-width fast path;
+    stage 3 runs the general readings only where the fast path does not
+    apply; stage 4 picks the result.
+    """
+    tmp = {c: (f"__{c}_text", f"__{c}_fast", f"__{c}_fastv", f"__{c}_pref", f"__{c}_alt") for c in columns}
+    fast = {c: fixed_width_time(F.col(tmp[c][0])) for c in columns}
+    stages = [
+        {tmp[c][0]: strip_space(F.col(c)) for c in columns},
+        {**{tmp[c][1]: fast[c][0] for c in columns}, **{tmp[c][2]: fast[c][1] for c in columns}},
+        {
+            **{
+                tmp[c][3]: F.when(~F.col(tmp[c][1]), split_parts(canonical_time(F.col(tmp[c][0]), PREFERRED_LAYOUTS)))
+                for c in columns
+            },
+            **{
+                tmp[c][4]: F.when(~F.col(tmp[c][1]), split_parts(canonical_time(F.col(tmp[c][0]), FALLBACK_LAYOUTS)))
+                for c in columns
+            },
+        },
+        {
+            c: F.when(F.col(tmp[c][1]), F.col(tmp[c][2])).otherwise(
+                F.coalesce(assemble_time(F.col(tmp[c][3])), assemble_time(F.col(tmp[c][4])))
+            )
+            for c in columns
+        },
+    ]
+    return stages, [name for names in tmp.values() for name in names]
+
+
+def apply_stages(df: DataFrame, *staged: tuple[list[dict], list[str]]) -> DataFrame:
+    """Apply several staged projections side by side: stage i of each in one projection."""
+    depth = max(len(stages) for stages, _ in staged)
+    out = df
+    for i in range(depth):
+        merged = {}
+        for stages, _ in staged:
+            if i < len(stages):
+                merged.update(stages[i])
+        out = out.withColumns(merged)
+    return out.drop(*[name for _, helpers in staged for name in helpers])
+
+
 def with_parsed_times(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace each named raw time column by its parsed ``timestamp_ntz`` value.
 
     Readings are tried in a fixed order (year first, day first, month first,
     named month) and the first valid calendar date and time wins, so
     ``08/04/2025`` is 8 April, ``04/25/2025`` is 25 April and
-    ``31/02/2025 10:00`` is NULL. The work is staged over helper columns so
-    that each regular expression runs once per value and the generated code
-    stays small.
+    ``31/02/2025 10:00`` is NULL. Zero-padded layouts take a fast path
+    without regular expressions; other texts go through the general
+    readings. The work is staged over helper columns so that each step runs
+    once per value and the generated code stays small.
     """
-    tmp = {c: (f"__{c}_text", f"__{c}_pref", f"__{c}_alt") for c in columns}
-    out = df.withColumns({tmp[c][0]: strip_space(F.col(c)) for c in columns})
-    out = out.withColumns(
-        {
-            **{tmp[c][1]: split_parts(canonical_time(F.col(tmp[c][0]), PREFERRED_LAYOUTS)) for c in columns},
-            **{tmp[c][2]: split_parts(canonical_time(F.col(tmp[c][0]), FALLBACK_LAYOUTS)) for c in columns},
-        }
-    )
-    out = out.withColumns(
-        {c: F.coalesce(assemble_time(F.col(tmp[c][1])), assemble_time(F.col(tmp[c][2]))) for c in columns}
-    )
-    return out.drop(*[name for names in tmp.values() for name in names])
+    return apply_stages(df, time_stages(columns))
 
 
 def parse_ticket_time(c: Column | str) -> Column:

@@ -106,3 +106,28 @@ def test_week_labels(spark):
         "2024-12-30/2025-01-05",
         "2025-01-06/2025-01-12",
     ]
+
+
+def test_strip_handles_unicode_spaces(spark):
+    df = one_column(spark, ["  High　", " \tlow ", "​x"])
+    got = [r[0] for r in df.select(normalize_label("v", "priority")).collect()]
+    # U+200B is not white space, so it stays.
+    assert got == ["High", "Low", "​X"]
+
+
+def test_fast_and_general_time_paths_agree(spark):
+    # Zero-padded texts take the fast path; the same instants written without
+    # padding take the general path.
+    padded = ["2025-04-08 10:05:09", "2025-04-08T10:05:09", "2025-04-08 10:05", "2025-04-08", "08/04/2025 10:05",
+              "04/25/2025 10:05", "31/02/2025 10:05", "12/16/2025 10:15 PM", "05/06/2025 12:15 am", "2025-02-29 10:00:00",
+              "2025-04-08 24:00:00", "13/13/2025 10:05", "2025-04-08 10:05:60", "2025-0408- 10:05:09"]
+    loose = ["2025-4-8 10:05:09", "2025-4-8T10:05:09", "2025-4-8 10:05", "2025-4-8", "8/4/2025 10:05",
+             "4/25/2025 10:05", "31/2/2025 10:05", "12/16/2025 10:15 PM", "5/6/2025 12:15 am", "2025-2-29 10:00:00",
+             "2025-4-8 24:00:00", "13/13/2025 10:05", "2025-4-8 10:05:60", "2025-0408- 10:05:09"]
+    df = spark.createDataFrame(list(zip(padded, loose)), "a string, b string")
+    rows = with_parsed_times(df, ["a", "b"]).collect()
+    assert [r["a"] for r in rows] == [r["b"] for r in rows]
+    assert rows[0]["a"] == dt.datetime(2025, 4, 8, 10, 5, 9)
+    assert rows[5]["a"] == dt.datetime(2025, 4, 25, 10, 5)
+    assert rows[8]["a"] == dt.datetime(2025, 6, 5, 0, 15)
+    assert [r["a"] for r in rows[9:]] == [None] * 5
