@@ -10,7 +10,8 @@ single-task bottleneck. Here the ranks are found in two passes instead:
 2. Only the values inside those few buckets are ranked exactly.
 
 Every step is an aggregation or a join on a small table, so a hot group is
-spread over many tasks like any other. Percentile p of n sorted values is
+spread over many tasks like any other. The per-value counts are written to
+the checkpoint folder (``spark.checkpoint.dir``) once and read by each step. Percentile p of n sorted values is
 the value at 0-based position p * (n - 1), interpolated linearly.
 """
 
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmetrics.session import work_root
+
 
 def exact_percentiles(
     df: DataFrame,
@@ -47,7 +50,10 @@ def exact_percentiles(
     values = df.select(*g, F.col(value_col).alias("_v"), weight.alias("_w")).filter(
         F.col("_v").isNotNull() & (F.col("_w") > 0)
     )
-    counted = values.groupBy(*g, "_v").agg(F.sum("_w").alias("_c"))
+    # Distinct values with their counts feed three branches below; a reliable
+    # checkpoint computes the input once and cuts the lineage.
+    work_root(df.sparkSession)
+    counted = values.groupBy(*g, "_v").agg(F.sum("_w").alias("_c")).checkpoint()
     bucketed = counted.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
     buckets = bucketed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bn"))
     by_group = Window.partitionBy(*g)
