@@ -121,17 +121,20 @@ def late_versions(raw: DataFrame) -> DataFrame:
     distinct_lines = raw.select("ticket_id", "updated_at", "export_file", "line_no", "exported_at").dropDuplicates(
         ["export_file", "line_no"]
     )
-    lines = with_parsed_times(distinct_lines, ["updated_at"]).filter(
-        F.col("ticket_id").isNotNull() & F.col("updated_at").isNotNull()
-    )
+    # Lines without an updated_at drop out at the final comparison; filtering
+    # on the parsed value here would copy the parser into the pushed-down filter.
+    lines = with_parsed_times(distinct_lines.filter(F.col("ticket_id").isNotNull()), ["updated_at"])
     per_export = lines.groupBy("ticket_id", "exported_at").agg(F.max("updated_at").alias("_newest"))
     earlier = (
         Window.partitionBy("ticket_id").orderBy("exported_at").rowsBetween(Window.unboundedPreceding, -1)
     )
     seen = per_export.select("ticket_id", "exported_at", F.max("_newest").over(earlier).alias("seen_updated_at"))
+    # coalesce keeps the condition NULL-tolerant, so the optimizer infers no
+    # NOT NULL filter on the parsed value (which would inline the parser below).
+    older = F.coalesce(F.col("updated_at") < F.col("seen_updated_at"), F.lit(False))
     return (
         lines.join(seen, on=["ticket_id", "exported_at"])
-        .filter(F.col("updated_at") < F.col("seen_updated_at"))
+        .filter(older)
         .select("ticket_id", "export_file", "line_no", "updated_at", "seen_updated_at")
     )
 
