@@ -49,17 +49,12 @@ def _split_flag() -> F.Column:
 
 
 def _label_features(prefix: str = "") -> list:
-    stages = []
-    for c in INTAKE_LABELS:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{prefix}{c}_ix", handleInvalid="keep"))
-    stages.append(
-        OneHotEncoder(
-            inputCols=[f"{prefix}{c}_ix" for c in INTAKE_LABELS],
-            outputCols=[f"{prefix}{c}_oh" for c in INTAKE_LABELS],
-            handleInvalid="keep",
-        )
-    )
-    return stages
+    """Index all intake labels in one pass, then one-hot encode them."""
+    indexed = [f"{prefix}{c}_ix" for c in INTAKE_LABELS]
+    return [
+        StringIndexer(inputCols=INTAKE_LABELS, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=[f"{prefix}{c}_oh" for c in INTAKE_LABELS], handleInvalid="keep"),
+    ]
 
 
 def _intake_columns(df: DataFrame) -> DataFrame:
@@ -95,7 +90,7 @@ def breach_risk_model(clean: DataFrame) -> DataFrame:
     assembler = VectorAssembler(
         inputCols=[f"{c}_oh" for c in INTAKE_LABELS] + INTAKE_NUMERIC, outputCol="features", handleInvalid="keep"
     )
-    stages = _label_features() + [assembler, LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)]
+    stages = _label_features() + [assembler, LogisticRegression(maxIter=20, regParam=0.01, elasticNetParam=0.0)]
     model = _fit_cached(Pipeline(stages=stages), train)
     return model.transform(score).select(
         "ticket_id", vector_to_array("probability")[1].alias("breach_probability")

@@ -69,3 +69,28 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(path, Path("deskmetrics") / path.relative_to(package_dir))
     sc.addPyFile(str(archive))
     sc._deskmetrics_shipped = True
+
+
+class state_partitions:
+    """Start streaming queries with a chosen number of state partitions.
+
+    A stateful streaming query takes its partition count from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint. Each partition commits its own state-store files every
+    micro-batch, so the count should follow the cluster's cores, not the
+    batch default of 200. Use as ``with state_partitions(spark, n): query.start()``.
+    """
+
+    def __init__(self, spark: SparkSession, partitions: int | None = None):
+        self.spark = spark
+        self.partitions = partitions or spark.sparkContext.defaultParallelism
+        self.previous = None
+
+    def __enter__(self):
+        self.previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.partitions))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.previous)
+        return False

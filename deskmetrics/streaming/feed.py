@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deskmetrics.plans.feed_cleaning import feed_raw_rows
 from deskmetrics.schemas import FEED_SCHEMA
-from deskmetrics.session import ship_package
+from deskmetrics.session import ship_package, state_partitions
 from deskmetrics.sources.feed import parse_feed_events
 from deskmetrics.streaming.tickets import TicketStream, start_ticket_stream
 
@@ -53,17 +53,20 @@ def start_feed_ticket_stream(
     readable = feed_raw_rows(parsed.filter(F.col("payload_error").isNull()))
     tickets = start_ticket_stream(readable, targets, out_dir, checkpoint_dir, feed_position(), available_now)
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    unreadable = (
-        parsed.filter(F.col("payload_error").isNotNull())
-        .dropDuplicates(["ticket_key", "payload"])
-        .select("feed_offset", "feed_partition", "event_time", "ticket_key", "payload", F.col("payload_error").alias("reason"))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/unreadable")
-        .option("checkpointLocation", f"{checkpoint_dir}/unreadable")
-        .trigger(**trigger)
-        .start()
-    )
+    with state_partitions(events.sparkSession):
+        unreadable = (
+            parsed.filter(F.col("payload_error").isNotNull())
+            .dropDuplicates(["ticket_key", "payload"])
+            .select(
+                "feed_offset", "feed_partition", "event_time", "ticket_key", "payload", F.col("payload_error").alias("reason")
+            )
+            .writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", f"{out_dir}/unreadable")
+            .option("checkpointLocation", f"{checkpoint_dir}/unreadable")
+            .trigger(**trigger)
+            .start()
+        )
     return tickets, unreadable
 
 
@@ -106,13 +109,14 @@ def start_hourly_volume_stream(
         )
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    return (
-        deliveries.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{checkpoint_dir}/hourly")
-        .trigger(**trigger)
-        .start()
-    )
+    with state_partitions(events.sparkSession):
+        return (
+            deliveries.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", f"{checkpoint_dir}/hourly")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def read_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
