@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from deskmetrics.plans.feed_cleaning import feed_raw_rows
 from deskmetrics.schemas import FEED_SCHEMA
 from deskmetrics.session import ship_package, state_partitions
+from deskmetrics.sources.attempts import one_attempt_per_unit, write_once
 from deskmetrics.sources.feed import parse_feed_events
 from deskmetrics.streaming.tickets import TicketStream, start_ticket_stream
 
@@ -104,9 +105,7 @@ def start_hourly_volume_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("window_start", "ticket_key").agg(F.sum("_change").alias("n"))
-        counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out_dir}/hourly_deltas/batch={batch_id}"
-        )
+        write_once(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/hourly_deltas/batch={batch_id}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     with state_partitions(events.sparkSession):
@@ -121,7 +120,7 @@ def start_hourly_volume_stream(
 
 def read_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per hour of broker time: events and distinct non-NULL ticket keys."""
-    deltas = spark.read.option("basePath", f"{out_dir}/hourly_deltas").parquet(f"{out_dir}/hourly_deltas/batch=*")
+    deltas = spark.read.parquet(*one_attempt_per_unit(spark, f"{out_dir}/hourly_deltas/batch=*"))
     per_key = deltas.groupBy("window_start", "ticket_key").agg(F.sum("n").alias("n")).filter(F.col("n") > 0)
     return (
         per_key.groupBy("window_start")

@@ -56,3 +56,20 @@ def test_repeat_contacts_match_brute_force(spark):
     got = {r["customer_id"]: (r["tickets"], r["repeat_tickets"], r["first_created_at"]) for r in repeat_contact_customers(df).collect()}
     assert got == brute_force_repeats(rows)
     assert "GAP" not in got and got["EQUAL"][1] == 1 and got["HOT"][1] == 49
+
+
+def test_write_once_keeps_the_first_complete_attempt(spark, scratch):
+    from deskmetrics.sources.attempts import complete_attempts, one_attempt_per_unit, write_once
+
+    base = f"{scratch}/out/batch=0"
+    first = write_once(spark.range(3), base)
+    again = write_once(spark.range(5), base)
+    assert first == again
+    # A partial attempt (no success marker) is never read.
+    spark.range(7).write.parquet(f"{scratch}/out/batch=1/attempt=partial")
+    (scratch / "out" / "batch=1" / "attempt=partial" / "_SUCCESS").unlink()
+    write_once(spark.range(2), f"{scratch}/out/batch=1")
+    chosen = one_attempt_per_unit(spark, f"{scratch}/out/batch=*")
+    assert len(chosen) == 2 and all("partial" not in p for p in chosen)
+    assert spark.read.parquet(*chosen).count() == 5
+    assert len(complete_attempts(spark, f"{scratch}/out/batch=*/attempt=*")) == 2
