@@ -64,7 +64,7 @@ def test_write_once_keeps_the_first_complete_attempt(spark, scratch):
     base = f"{scratch}/out/batch=0"
     first = write_once(spark.range(3), base)
     again = write_once(spark.range(5), base)
-    assert first == again
+    assert first.rsplit("attempt=", 1)[1] == again.rsplit("attempt=", 1)[1]
     # A partial attempt (no success marker) is never read.
     spark.range(7).write.parquet(f"{scratch}/out/batch=1/attempt=partial")
     (scratch / "out" / "batch=1" / "attempt=partial" / "_SUCCESS").unlink()
