@@ -7,6 +7,7 @@ import datetime as dt
 from deskmetrics.schemas import RAW_SCHEMA, TICKET_FIELDS
 from deskmetrics.sources.exports import scan_raw_tickets
 
+# A valid ticket version, made up for the tests.
 BASE = {
     "ticket_id": "TKT0000000001",
     "created_at": "2025-03-03 09:00:00",
