@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.llm import pieces, quality, tables, token_counts
+from deskmetrics.llm import pieces, quality, simhash, tables, token_counts
 
 
 def piece_model() -> str:
@@ -24,3 +24,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.encode_documents(tables.read_table(spark, folder, "documents"), piece_model())
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return simhash.near_duplicates(tables.read_table(spark, folder, "documents"), shingle=4, distance=4)
