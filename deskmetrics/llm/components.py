@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     high, low = F.greatest("a", "b"), F.least("a", "b")
     stars = tables.saved(links.where("a <> b").select(high.alias("a"), low.alias("b")).distinct(), "links")
     before = None
-    while (now := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum("b")).first()) != before:
+    while (now := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()) != before:
         before = now
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))

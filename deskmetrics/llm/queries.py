@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.llm import pieces, quality, simhash, tables, token_counts
+from deskmetrics.llm import lines, pieces, quality, simhash, tables, token_counts
 
 
 def piece_model() -> str:
@@ -28,3 +28,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(tables.read_table(spark, folder, "documents"), shingle=4, distance=4)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.remove_repeated_lines(tables.read_table(spark, folder, "documents")).select("doc_id", "text")
