@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.llm import tables, words
-from deskmetrics.llm.components import connected_components
+from deskmetrics.llm.components import connected_components, join_labels
 
 SHINGLE = 5  # bytes
-ROWS, BANDS = 4, 16  # two lines of similarity s share a band with probability 1 - (1 - s**ROWS) ** BANDS
+ROWS, BANDS = 5, 12  # two lines of similarity s share a band with probability 1 - (1 - s**ROWS) ** BANDS
 BINS = ROWS * BANDS
-BLOCK = 4096  # distinct lines that one task compares at a time
+LARGEST = 50_000  # lines of a candidate group that one task compares; larger groups are dealt out by band
 EMPTY = np.uint32(0xFFFFFFFF)
 
 
@@ -60,7 +60,7 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     inside = line[: len(hashes)] == line[SHINGLE - 1 :]
     hashes, line = hashes[inside], line[: len(inside)][inside]
     signature = np.full(len(lines) * BINS, EMPTY, dtype=np.uint32)
-    np.minimum.at(signature, line * BINS + (hashes >> np.uint64(58)).astype(np.int64), (hashes & np.uint64(0xFFFFFFFE)).astype(np.uint32))
+    np.minimum.at(signature, line * BINS + ((hashes >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64), (hashes & np.uint64(0xFFFFFFFE)).astype(np.uint32))
     signature = signature.reshape(-1, BINS)
     # An empty bin takes the value of the next filled one, going around.
     while (gaps := signature == EMPTY).any():
@@ -71,42 +71,47 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     return keys
 
 
-def groups_of_keys(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Comparison tasks, and the nodes each compares, for keys with several distinct nodes.
-
-    A task is named by its nodes, so bands that bring the same lines together
-    give the same task. A group of more than ``BLOCK`` nodes is cut into
-    blocks, and every two blocks are a task of their own.
-    """
+def star_links(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct links from the nodes of each key to the key's smallest node."""
     order = np.lexsort((nodes, keys))
     keys, nodes = keys[order], nodes[order]
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-    keys, nodes = keys[new], nodes[new]
-    if not len(keys):
-        return keys, nodes
-    start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    size = np.diff(np.append(start, len(keys)))
-    name = np.repeat(np.add.reduceat(_mixed(nodes), start), size)
-    size_of_row = np.repeat(size, size)
-    small = (size_of_row > 1) & (size_of_row <= BLOCK)
-    tasks, members = [name[small]], [nodes[small]]
-    for i in np.flatnonzero(size > BLOCK):
-        blocks = np.array_split(nodes[start[i] : start[i] + size[i]], -(-size[i] // (BLOCK // 2)))
-        for j in range(len(blocks)):
-            for k in range(j):
-                members.append(np.concatenate([blocks[j], blocks[k]]))
-                tasks.append(np.full(len(members[-1]), np.add.reduce(_mixed(members[-1])), dtype=np.uint64))
-    return np.concatenate(tasks), np.concatenate(members)
-
-
-def compare_group(lines: list[bytes], least: float) -> list[tuple[int, int]]:
+    head = np.ones(len(keys), dtype=bool)
+    head[1:] = keys[1:] != keys[:-1]
+    center = nodes[head][np.cumsum(head) - 1] if len(keys) else nodes
+    apart = nodes != center
+    a, b = nodes[apart], center[apart]
+    order = np.lexsort((a, b))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), dtype=bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return a[new], b[new]
+
+
+def compare_by_band(lines: list[bytes], keys: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links between similar lines among those that share a band (a row of ``keys`` for each line)."""
+    sets = [shingle_set(line) for line in lines]
+    if len(lines) == 2:
+        return compare_group(sets, least)
+    order = np.argsort(keys.ravel(), kind="stable")
+    sorted_keys, line = keys.ravel()[order], order // keys.shape[1]
+    links, labels = [], np.arange(len(lines))
+    for members in np.split(line, np.flatnonzero(sorted_keys[1:] != sorted_keys[:-1]) + 1):
+        if len(members) > 1 and (labels[members] != labels[members[0]]).any():
+            members = np.unique(members)
+            found = np.array(compare_group([sets[i] for i in members], least), dtype=np.int64).reshape(-1, 2)
+            if len(found):
+                a, b = members[found[:, 0]], members[found[:, 1]]
+                links += zip(a.tolist(), b.tolist())
+                labels = join_labels(labels, a, b)
+    return links
+
+
+def compare_group(sets: list[np.ndarray], least: float) -> list[tuple[int, int]]:
     """Links that connect exactly the lines which similarities of at least ``least`` connect.
 
     A line is compared with all lines not yet reached at once, so a group of
     copies is settled by its first few lines.
     """
-    sets = [shingle_set(line) for line in lines]
     if len(sets) == 2:
         return [(1, 0)] if similarity(*sets) >= least else []
     sizes = np.array([len(x) for x in sets])
@@ -142,45 +147,67 @@ def _distinct_lines(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def candidate_groups(docs: DataFrame) -> DataFrame:
-    """``task`` and ``node``: the hashes of lines that share a band and have to be compared."""
+    """``node`` and ``component`` of the hashes of lines that shared bands connect."""
 
-    def batch(a, b):
-        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (a, b)], names=["task", "node"])
+    def batch(a, b, names):
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (a, b)], names=names)
 
     def bands(batches):
         for part in words.slices(batches):
             lines = _distinct_lines(part)
             if lines:
-                yield batch(band_keys(lines).ravel(), np.repeat(_line_hashes(lines), BANDS))
+                yield batch(band_keys(lines).ravel(), np.repeat(_line_hashes(lines), BANDS), ["key", "node"])
 
-    def groups(batches):
+    def links(batches):
         parts = [[b.column(i).to_numpy().view(np.uint64) for i in range(2)] for b in batches]
         if parts:
-            yield batch(*groups_of_keys(*map(np.concatenate, zip(*parts))))
+            yield batch(*star_links(*map(np.concatenate, zip(*parts))), ["a", "b"])
 
-    keyed = tables.map_arrow(docs.select("text"), bands, "task long, node long").repartition("task")
-    return tables.map_arrow(keyed, groups, "task long, node long").distinct()
+    keyed = tables.map_arrow(docs.select("text"), bands, "key long, node long").repartition("key")
+    return connected_components(tables.map_arrow(keyed, links, "a long, b long"))
 
 
 def similar_lines(docs: DataFrame, least: float) -> DataFrame:
-    """Links ``a`` and ``b`` between the hashes of lines with a Jaccard similarity of at least ``least``."""
+    """Links ``a`` and ``b`` between the hashes of lines with a Jaccard similarity of at least ``least``.
+
+    Each candidate group is compared in one task, from one copy of each line.
+    The lines of a group of more than ``LARGEST`` go to a task for each of
+    their bands instead.
+    """
+    largest = LARGEST
     groups = tables.saved(candidate_groups(docs), "line-candidates")
+    possible = tables.Sieve(groups, "node")
 
     def texts(batches):
         for part in words.slices(batches):
             lines = _distinct_lines(part)
-            yield pa.RecordBatch.from_arrays([pa.array(_line_hashes(lines).view(np.int64)), pa.array(lines, pa.binary())], names=["node", "line"])
+            batch = pa.RecordBatch.from_arrays([pa.array(_line_hashes(lines).view(np.int64)), pa.array(lines, pa.binary())], names=["node", "line"])
+            yield possible.keep(batch, "node")
+
+    def deal(batches):
+        for part in batches:
+            lines = part.column("line").to_pylist()
+            keys = band_keys(lines).view(np.int64) if lines else np.zeros((0, BANDS), dtype=np.int64)
+            large = part.column("size").to_numpy() > largest
+            copies = np.where(large, BANDS, 1)
+            row = np.repeat(np.arange(len(lines)), copies)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
+            task = np.where(large[row], keys[row, place], part.column("component").to_numpy()[row])
+            rows = part.select(["node", "line"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([pa.array(task), *rows.columns], names=["task", "node", "line"])
 
     def compare(batches):
         for group in tables.grouped(batches, "task"):
-            node = group.column("node").to_numpy()
-            links = np.array(compare_group(group.column("line").to_pylist(), least), dtype=np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(node[links[:, 0]]), pa.array(node[links[:, 1]])], names=["a", "b"])
+            node, lines = group.column("node").to_numpy(), group.column("line").to_pylist()
+            if len(lines) > 1:
+                links = np.array(compare_by_band(lines, band_keys(lines), least), dtype=np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(node[links[:, 0]]), pa.array(node[links[:, 1]])], names=["a", "b"])
 
-    wanted = groups.select("node").distinct()
-    lines = tables.map_arrow(docs.select("text"), texts, "node long, line binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    together = groups.join(lines, "node").select("task", "node", "line").repartition("task").sortWithinPartitions("task")
-    return tables.map_arrow(together, compare, "a long, b long")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    members = groups.join(sizes, "component")
+    lines = tables.map_arrow(docs.select("text"), texts, "node long, line binary").dropDuplicates(["node"])
+    dealt = tables.map_arrow(lines.join(members, "node").select("node", "line", "component", "size"), deal, "task long, node long, line binary")
+    return tables.map_arrow(dealt.repartition("task").sortWithinPartitions("task"), compare, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -215,12 +242,13 @@ def remove_repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     are cut alike. A document whose lines all repeat keeps its row with an
     empty text. ``n_chars``, where there is such a column, follows the text.
     """
-    cuts = repeated_lines(docs, least).select(F.col("doc_id").alias("cut_id"), F.col("lines").alias("cut_lines"))
-    joined = docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left")
+    cuts = tables.saved(repeated_lines(docs, least).toDF("cut_id", "cut_lines"), "line-cuts")
+    touched, whole = tables.Sieve(cuts, "cut_id").split(docs, "doc_id")
+    joined = touched.join(cuts, touched["doc_id"] == cuts["cut_id"], "left")
     kept = F.array_join(
-        F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(cuts["cut_lines"], i.cast("long"))),
+        F.filter(F.split(touched["text"], "\n"), lambda line, i: ~F.array_contains(cuts["cut_lines"], i.cast("long"))),
         "\n",
     )
-    text = F.when(cuts["cut_lines"].isNull(), docs["text"]).otherwise(kept)
+    text = F.when(cuts["cut_lines"].isNull(), touched["text"]).otherwise(kept)
     new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return joined.select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
+    return joined.select(*[new[c].alias(c) if c in new else touched[c] for c in docs.columns]).union(whole)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.llm import lines, pieces, quality, simhash, tables, token_counts
+from deskmetrics.llm import benchmark, lines, passages, pieces, quality, simhash, tables, token_counts
 
 
 def piece_model() -> str:
@@ -32,3 +32,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.remove_repeated_lines(tables.read_table(spark, folder, "documents")).select("doc_id", "text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    return passages.digest_without_repeats(tables.read_table(spark, folder, "documents"), n=13)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return benchmark.contained_items(tables.read_table(spark, folder, "documents"), tables.read_table(spark, folder, "benchmark"))

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskmetrics.session import new_run_dir, ship_package
 
@@ -52,5 +53,38 @@ def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+class Sieve:
+    """Tells which rows cannot match a column of whole numbers, so that they need not be shuffled.
+
+    Holds one bit for each of ``SLOTS`` remainders, whatever the size of the
+    column: with more values it lets more rows through, but never stops a
+    matching one. A join still has to follow.
+    """
+
+    SLOTS = 1 << 22
+
+    def __init__(self, frame: DataFrame, column: str):
+        slots = frame.select(F.pmod(F.col(column), F.lit(self.SLOTS)).cast("int").alias("slot")).where("slot is not null").distinct()
+        bits = np.zeros(self.SLOTS, dtype=bool)
+        bits[slots.toPandas()["slot"].to_numpy()] = True
+        self.bits = np.packbits(bits)
+
+    def _passes(self, values: pa.Array) -> np.ndarray:
+        slot = values.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) % self.SLOTS
+        hit = (self.bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1
+        return hit.astype(bool) & values.is_valid().to_numpy(zero_copy_only=False)
+
+    def keep(self, batch: pa.RecordBatch, column: str) -> pa.RecordBatch:
+        return batch.filter(pa.array(self._passes(batch.column(column))))
+
+    def split(self, frame: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match, and those that cannot."""
+
+        def part(wanted: bool):
+            def run(batches):
+                for batch in batches:
+                    yield batch.filter(pa.array(self._passes(batch.column(column)) == wanted))
+
+            return map_arrow(frame, run, frame.schema)
+
+        return part(True), part(False)

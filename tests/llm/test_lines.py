@@ -58,14 +58,18 @@ def test_bands_find_nearly_all_similar_lines():
     assert len(close) > 100 and shared.mean() > 0.99
 
 
-def test_large_groups_are_compared_in_blocks(monkeypatch):
-    monkeypatch.setattr(lines, "BLOCK", 4)
-    keys = np.array([1] * 7 + [2, 3, 3, 4, 4], dtype=np.uint64)
-    nodes = np.array([*range(7), 9, 0, 5, 0, 5], dtype=np.uint64)
-    tasks, members = lines.groups_of_keys(keys, nodes)
-    together = {frozenset(members[tasks == t].tolist()) for t in set(tasks.tolist())}
-    assert all(any({a, b} <= group for group in together) for a in range(7) for b in range(a))
-    assert max(map(len, together)) <= 4 and not any(9 in group for group in together)
+def test_large_groups_are_dealt_out_by_band(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LARGEST", 4)
+    rng = random.Random(6)
+    base = sentence(rng)
+    texts = dict(enumerate([changed(rng, base, 1) for _ in range(30)] + [sentence(rng)]))
+    rows = by_id(lines.remove_repeated_lines(documents(spark, texts)))
+    assert {i: row.text for i, row in rows.items()} == brute(texts)
+
+
+def test_nodes_of_a_key_are_linked_to_the_smallest():
+    keys, nodes = np.array([4, 4, 8, 4, 9, 9], dtype=np.uint64), np.array([3, 2, 3, 3, 2, 3], dtype=np.uint64)
+    assert [x.tolist() for x in lines.star_links(keys, nodes)] == [[3], [2]]
 
 
 def test_group_is_connected_as_by_all_pairs():
@@ -82,7 +86,7 @@ def test_group_is_connected_as_by_all_pairs():
         return label
 
     pairs = [(i, j) for i in range(40) for j in range(i) if lines.similarity(sets[i], sets[j]) >= 0.8]
-    found = lines.compare_group(texts, 0.8)
+    found = lines.compare_group(sets, 0.8)
     assert spread(found) == spread(pairs) and len(found) < 40 < len(pairs)
 
 
