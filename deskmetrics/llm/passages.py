@@ -113,21 +113,28 @@ def mark_repeats(tokens: words.Tokens, passages: list, n: int) -> np.ndarray:
     confirmed = np.flatnonzero(np.isin(row * width + window[: len(starts)], wanted))
     if not len(confirmed):
         return np.zeros(len(tokens.row), dtype=bool)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    _, one = np.unique(window[confirmed], return_index=True)
+    # Recurring windows that follow each other make one passage.
+    begin = starts[confirmed]
+    head = np.ones(len(begin), dtype=bool)
+    head[1:] = (begin[1:] != begin[:-1] + 1) | (row[confirmed][1:] != row[confirmed][:-1])
+    tail = np.append(head[1:], True)
     codes = tokens.codes + 1
-    for start in confirmed[one].tolist():
-        automaton.add_word(tuple(codes[starts[start] : starts[start] + n].tolist()), int(window[start]))
+    numbers, wanted = {}, set()
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    for i, at, end in zip(row[confirmed][head].tolist(), begin[head].tolist(), (begin[tail] + n).tolist()):
+        number = numbers.setdefault(codes[at:end].tobytes(), len(numbers))
+        automaton.add_word(tuple(codes[at:end].tolist()), number)
+        wanted.add((i, number))
     automaton.make_automaton()
-    found = []
-    first = np.searchsorted(tokens.row, np.arange(len(passages) + 1))
+    sizes = [len(key) // codes.itemsize for key in numbers]
+    first = np.searchsorted(tokens.row, np.arange(len(passages) + 1)).tolist()
+    edges = np.zeros(len(codes) + 1, dtype=np.int64)
     for i in np.unique(row[confirmed]).tolist():
-        at, end = int(first[i]), int(first[i + 1])
-        matches = np.array(list(automaton.iter(tuple(codes[at:end].tolist()))), dtype=np.int64).reshape(-1, 2)
-        # The document in which a passage starts first keeps it.
-        mine = np.isin(i * width + matches[:, 1], wanted)
-        found.append(at + matches[mine, 0] - n + 1)
-    return words.covered(np.concatenate(found), n, len(tokens.row))
+        for last, number in automaton.iter(tuple(codes[first[i] : first[i + 1]].tolist())):
+            if (i, number) in wanted:  # the document in which a passage starts first keeps it
+                edges[first[i] + last + 1] -= 1
+                edges[first[i] + last + 1 - sizes[number]] += 1
+    return np.cumsum(edges)[: len(codes)] > 0
 
 
 def _with_passages(docs: DataFrame, n: int) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.llm import benchmark, lines, passages, pieces, quality, simhash, tables, token_counts
+from deskmetrics.llm import benchmark, language_model, lines, passages, pieces, quality, simhash, tables, token_counts
 
 
 def piece_model() -> str:
@@ -40,3 +40,7 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark.contained_items(tables.read_table(spark, folder, "documents"), tables.read_table(spark, folder, "benchmark"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return language_model.score_documents(tables.read_table(spark, folder, "documents"))
