@@ -66,8 +66,8 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     while (gaps := signature == EMPTY).any():
         signature = np.where(gaps, np.roll(signature, -1, axis=1), signature)
     keys = np.zeros((len(lines), BANDS), dtype=np.uint64)
-    for i in range(ROWS):
-        keys = _mixed(keys + signature[:, i::ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64))
+    for i in range(ROWS):  # bins of a band lie far apart, as neighbours share values in short lines
+        keys = _mixed(keys + signature[:, i * BANDS : (i + 1) * BANDS] + np.arange(1, BANDS + 1, dtype=np.uint64))
     return keys
 
 
