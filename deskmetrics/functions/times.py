@@ -90,7 +90,7 @@ def _at(text: Column, pos: int, char: str) -> Column:
 
 
 def _num(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).cast("int")
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def _checked(year, month, day, hour, minute, second) -> Column:
@@ -115,6 +115,7 @@ def fixed_width_time(text: Column) -> tuple[Column, Column]:
         | ((n == 16) & (seps == "-- :") & _at(text, 14, ":"))
         | ((n == 19) & seps.isin("-- ::", "--T::") & _at(text, 14, ":") & _at(text, 17, ":"))
     ) & _at(text, 5, "-") & _at(text, 8, "-")
+    year_first &= (n == 10) | _at(text, 11, " ") | ((n == 19) & _at(text, 11, "T"))
     clock = F.when(n >= 16, _num(text, 12, 2)).otherwise(0)
     minute = F.when(n >= 16, _num(text, 15, 2)).otherwise(0)
     second = F.when(n == 19, _num(text, 18, 2)).otherwise(0)

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 # Ticket statuses a clean row may carry.
 VALID_STATUSES = ["Resolved", "Open", "Pending"]
 
-# Largest SLA target lookup that is broadcast to every task; a larger one is
-# joined with a shuffle instead.
-TARGETS_BROADCAST_LIMIT = 100_000
-
 TARGET_MATCH = "_target_match"
 
 
@@ -71,37 +67,21 @@ class DuplicateTargetError(ValueError):
     """The SLA target lookup repeats a priority, so a ticket could match twice."""
 
 
-def checked_targets(targets: DataFrame) -> tuple[DataFrame, bool]:
-    """Fail when a priority repeats; return the lookup and whether it may be broadcast.
+def checked_targets(targets: DataFrame) -> DataFrame:
+    """The lookup itself, or an error that counts the priorities it repeats and names some."""
+    dupes = duplicate_target_priorities(targets)
+    repeats = dupes.agg(F.count(F.lit(1)).alias("n"), F.min("priority").alias("first"), F.max("priority").alias("last")).first()
+    if repeats["n"]:
+        raise DuplicateTargetError(f"sla targets repeat {repeats['n']} priorities, from {repeats['first']!r} to {repeats['last']!r}")
+    return targets
 
-    One small aggregate over the lookup gives both its row count and its
-    repeated keys.
-    """
-    stats = (
-        targets.groupBy("priority")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.sum("n").alias("rows"), F.max("n").alias("most"), F.count_if(F.col("n") > 1).alias("repeats"))
-        .first()
-    )
-    if stats is not None and (stats["repeats"] or 0) > 0:
-        dupes = [r["priority"] for r in duplicate_target_priorities(targets).limit(20).collect()]
-        raise DuplicateTargetError(f"sla targets repeat priorities: {dupes}")
-    rows = 0 if stats is None or stats["rows"] is None else stats["rows"]
-    return targets, rows <= TARGETS_BROADCAST_LIMIT
 
-
-def attach_targets(df: DataFrame, targets: DataFrame, broadcastable: bool = True) -> DataFrame:
-    """Left-join both targets by priority, with a match marker for the priority rule.
-
-    The lookup is broadcast when :func:`checked_targets` found it small, so
-    the ticket side is not shuffled.
-    """
+def attach_targets(df: DataFrame, targets: DataFrame) -> DataFrame:
+    """Left-join both targets by priority, with a match marker for the priority rule."""
     lookup = targets.select(
         "priority",
         "first_response_target_min",
         "resolution_target_hours",
         F.lit(True).alias(TARGET_MATCH),
     )
-    if broadcastable:
-        lookup = F.broadcast(lookup)
     return df.join(lookup, on="priority", how="left")

@@ -41,11 +41,11 @@ def validated_rows(raw: DataFrame, targets: DataFrame, order_cols: list[str] = I
 
     Fails when the target lookup repeats a priority.
     """
-    targets, broadcastable = checked_targets(targets)
+    targets = checked_targets(targets)
     keyed = with_partition_key(raw.select(*TICKET_FIELDS, *order_cols))
     distinct = first_copies(keyed.repartition(F.col(PARTITION_KEY)), order_cols)
     typed = clean_ticket_values(distinct)
-    joined = attach_targets(typed, targets, broadcastable)
+    joined = attach_targets(typed, targets)
     return joined.withColumn("rejection_reason", rejection_reason())
 
 

@@ -98,15 +98,18 @@ def breach_risk_model(clean: DataFrame) -> DataFrame:
 
 
 def csat_prediction(clean: DataFrame) -> DataFrame:
-    """Predicted satisfaction of resolved tickets created on or after the cut-off, next to the actual score."""
-    rows = _intake_columns(clean.filter(resolved() & F.col("csat_score").isNotNull())).withColumns(
+    """Predicted satisfaction of every resolved ticket without a score.
+
+    Learnt from all resolved tickets that have one.
+    """
+    rows = _intake_columns(clean.filter(resolved())).withColumns(
         {
             "f_hours": F.log1p(F.greatest(F.col("resolution_hours"), F.lit(0.0))),
             "f_met": F.col("overall_sla_met").cast("double"),
             "f_reopened": F.col("is_reopened").cast("double"),
         }
     )
-    train, score = rows.filter(_split_flag()), rows.filter(~_split_flag())
+    train, score = rows.filter(F.col("csat_score").isNotNull()), rows.filter(F.col("csat_score").isNull())
     assembler = VectorAssembler(
         inputCols=[f"{c}_oh" for c in INTAKE_LABELS] + INTAKE_NUMERIC + ["f_hours", "f_met", "f_reopened"],
         outputCol="features",
@@ -115,7 +118,7 @@ def csat_prediction(clean: DataFrame) -> DataFrame:
     stages = _label_features() + [assembler, LinearRegression(labelCol="csat_score", regParam=0.01)]
     model = _fit_cached(Pipeline(stages=stages), train)
     predicted = F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0))
-    return model.transform(score).select("ticket_id", "csat_score", predicted.alias("predicted_csat"))
+    return model.transform(score).select("ticket_id", predicted.alias("predicted_csat"))
 
 
 def ticket_clusters(clean: DataFrame, k: int = 6) -> DataFrame:
@@ -143,24 +146,28 @@ def ticket_clusters(clean: DataFrame, k: int = 6) -> DataFrame:
     return model.transform(rows).select("ticket_id", F.col("cluster").cast("int"), "priority", "assigned_team", "status")
 
 
-def weekly_volume_forecast(clean: DataFrame, horizon: int = 4, history_weeks: int = 12) -> DataFrame:
-    """Per team, forecast ticket volume for the ``horizon`` weeks after the last week.
+def weekly_volume_forecast(clean: DataFrame, horizon: int = 4) -> DataFrame:
+    """Per team, forecast ticket volume for the ``horizon`` weeks after the last complete week.
 
-    A least-squares line through the last ``history_weeks`` weeks of each
-    team (empty weeks count as 0), fitted from grouped sums; forecasts are
-    clipped at 0.
+    A least-squares line through all complete weeks since the first ticket
+    (empty weeks count as 0), fitted from grouped sums; forecasts are clipped
+    at 0. The newest week counts as complete only if a ticket was created on
+    its Sunday.
     """
     weekly = (
         labeled(clean, "assigned_team")
         .groupBy("assigned_team", week_start(F.col("created_at")).alias("week"))
         .agg(F.count(F.lit(1)).alias("tickets"))
     )
-    last = weekly.agg(F.max("week").alias("_last"))
+    newest = F.max(F.col("created_at").cast("date"))
+    last = labeled(clean, "assigned_team").agg(
+        F.date_sub(F.trunc(F.date_add(newest, 1), "week"), 7).alias("_last"), F.min(week_start(F.col("created_at"))).alias("_first")
+    )
     teams = weekly.select("assigned_team").distinct()
     grid = teams.crossJoin(last).select(
         "assigned_team",
         "_last",
-        F.explode(F.sequence(F.lit(1 - history_weeks), F.lit(0))).alias("x"),
+        F.explode(F.sequence(F.least(F.lit(0), F.floor(F.datediff("_first", "_last") / 7).cast("int")), F.lit(0))).alias("x"),
     ).withColumn("week", F.date_add("_last", F.col("x") * 7))
     history = grid.join(weekly, ["assigned_team", "week"], "left").fillna(0, subset=["tickets"])
     fit = history.groupBy("assigned_team", "_last").agg(

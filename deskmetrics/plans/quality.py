@@ -146,13 +146,13 @@ def export_file_quality(raw: DataFrame, targets: DataFrame) -> DataFrame:
     cleaned; late lines carry an updated_at more than 48 hours before the
     file's export time.
     """
-    targets, broadcastable = checked_targets(targets)
+    targets = checked_targets(targets)
     lines = raw.groupBy("export_file", "line_no").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.first("exported_at").alias("exported_at"),
         *[F.first(c, ignorenulls=False).alias(c) for c in TICKET_FIELDS],
     )
-    typed = attach_targets(clean_ticket_values(lines), targets, broadcastable)
+    typed = attach_targets(clean_ticket_values(lines), targets)
     late_limit = F.col("exported_at").cast("timestamp_ntz") - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
     flagged = typed.select(
         "export_file",

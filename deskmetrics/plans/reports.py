@@ -53,7 +53,7 @@ def kpi_summary(clean: DataFrame) -> DataFrame:
     median = exact_percentiles(clean.filter(resolved()), [], "resolution_hours", {"median": 0.5}).select(
         r2(F.col("median")).alias("median")
     )
-    wide = totals.crossJoin(median)
+    wide = totals.join(median, F.lit(True), "left")  # without resolved tickets there is no median
     metrics = [
         ("Total Tickets", "total"),
         ("Resolved Tickets", "resolved"),
