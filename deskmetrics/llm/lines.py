@@ -23,6 +23,8 @@ SHINGLE = 5  # bytes
 ROWS, BANDS = 5, 12  # two lines of similarity s share a band with probability 1 - (1 - s**ROWS) ** BANDS
 BINS = ROWS * BANDS
 LARGEST = 50_000  # lines of a candidate group that one task compares; larger groups are dealt out by band
+SMALL = 30  # lines of a candidate group that are compared without looking at bands
+CACHED_BYTES = 1 << 16
 EMPTY = np.uint32(0xFFFFFFFF)
 
 
@@ -33,11 +35,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def shingles(data: np.ndarray) -> np.ndarray:
     """The number that each run of ``SHINGLE`` bytes spells."""
-    n = len(data) - SHINGLE + 1
-    out = np.zeros(max(0, n), dtype=np.uint64)
-    for i in range(SHINGLE if n > 0 else 0):
-        out = (out << np.uint64(8)) | data[i : i + n]
-    return out
+    if len(data) < SHINGLE:
+        return np.zeros(0, dtype=np.uint64)
+    wide = data.astype(np.uint64)
+    pairs = (wide[:-1] << np.uint64(8)) | wide[1:]
+    return (((pairs[:-3] << np.uint64(16)) | pairs[2:-1]) << np.uint64(8)) | wide[4:]
 
 
 def shingle_set(line: bytes) -> np.ndarray:
@@ -52,6 +54,14 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def band_keys(lines: list[bytes]) -> np.ndarray:
     """A key for each line and band; equal keys mean equal bins."""
+    ends = np.cumsum([len(line) for line in lines])
+    # A few lines at a time, so that their hashes fit the processor's cache.
+    cuts = np.searchsorted(ends, np.arange(CACHED_BYTES, ends[-1], CACHED_BYTES)) if len(lines) else []
+    edges = np.unique([0, *cuts, len(lines)])
+    return np.concatenate([np.zeros((0, BANDS), dtype=np.uint64), *[_band_keys(lines[a:b]) for a, b in zip(edges, edges[1:])]])
+
+
+def _band_keys(lines: list[bytes]) -> np.ndarray:
     padded = [line.ljust(SHINGLE, b"\0") for line in lines]
     data = np.frombuffer(b"".join(padded), dtype=np.uint8)
     sizes = np.array([len(line) for line in padded])
@@ -87,11 +97,12 @@ def star_links(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return a[new], b[new]
 
 
-def compare_by_band(lines: list[bytes], keys: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Links between similar lines among those that share a band (a row of ``keys`` for each line)."""
+def compare_by_band(lines: list[bytes], least: float) -> list[tuple[int, int]]:
+    """Links between similar lines; in a group of more than ``SMALL``, only between those that share a band."""
     sets = [shingle_set(line) for line in lines]
-    if len(lines) == 2:
+    if len(lines) <= SMALL:
         return compare_group(sets, least)
+    keys = band_keys(lines)
     order = np.argsort(keys.ravel(), kind="stable")
     sorted_keys, line = keys.ravel()[order], order // keys.shape[1]
     links, labels = [], np.arange(len(lines))
@@ -121,7 +132,7 @@ def compare_group(sets: list[np.ndarray], least: float) -> list[tuple[int, int]]
     present = np.zeros(codes.max() + 1, dtype=bool)
     links, waiting, left = [], [], np.ones(len(sets), dtype=bool)
     left_codes, left_owner = codes, owner
-    while waiting or left.any():
+    while left.any():
         now = waiting.pop() if waiting else int(left.argmax())
         left[now] = False
         mine = codes[ends[now] - sizes[now] : ends[now]]
@@ -200,7 +211,7 @@ def similar_lines(docs: DataFrame, least: float) -> DataFrame:
         for group in tables.grouped(batches, "task"):
             node, lines = group.column("node").to_numpy(), group.column("line").to_pylist()
             if len(lines) > 1:
-                links = np.array(compare_by_band(lines, band_keys(lines), least), dtype=np.int64).reshape(-1, 2)
+                links = np.array(compare_by_band(lines, least), dtype=np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(node[links[:, 0]]), pa.array(node[links[:, 1]])], names=["a", "b"])
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
