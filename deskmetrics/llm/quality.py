@@ -4,7 +4,8 @@ The corpus itself says what usual text looks like: per language, the share
 of each kind of character and of each of the most common words, counted over
 all documents. A document is compared with every language by Jensen-Shannon
 distance (0 for equal histograms, 1 for disjoint ones) and is judged by the
-closest, so a wrong or missing language label does no harm.
+closest, so a wrong or missing language label does no harm. Where too little
+text bears a document's label to tell what is usual, distances decide nothing.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ class Limits:
     character_distance: float = 0.27
     least_words_for_vocabulary: int = 100
     vocabulary_distance: float = 0.21
-    language_share: float = 0.001
+    least_words_for_reference: int = 5000
 
     def vocabulary_limit(self, n_words: np.ndarray) -> np.ndarray:
         chance = self.common_words / (8 * np.log(2) * np.maximum(1, n_words))
@@ -78,8 +79,8 @@ def character_counts(texts: pa.Array) -> np.ndarray:
 def language_references(docs: DataFrame, limits: Limits) -> list[dict]:
     """Character and common-word counts of each language, over all documents.
 
-    Languages with less than ``language_share`` of all words give no
-    reference, so at most ``1 / language_share`` small rows reach the driver.
+    A language needs ``least_words_for_reference`` words, however small a part
+    of the corpus they are. One small row for each language reaches the driver.
     """
 
     def count(batches):
@@ -113,7 +114,6 @@ def language_references(docs: DataFrame, limits: Limits) -> list[dict]:
         F.sum(F.when(~is_kind, F.col("n"))).alias("n_words"),
         F.map_from_entries(F.collect_list(F.when(is_kind, F.struct("term", "n")))).alias("kinds"),
     )
-    all_words = totals.where(~is_kind).agg(F.sum("n")).first()[0] or 0
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
     common = (
         totals.where(~is_kind)
@@ -122,7 +122,7 @@ def language_references(docs: DataFrame, limits: Limits) -> list[dict]:
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("place", "term", "n"))).alias("common"))
     )
-    rows = sums.where(F.col("n_words") >= max(1, limits.language_share * all_words)).join(common, "lang").orderBy("lang").collect()
+    rows = sums.where(F.col("n_words") >= max(1, limits.least_words_for_reference)).join(common, "lang").orderBy("lang").collect()
     return [
         {
             "lang": r["lang"],
@@ -145,8 +145,8 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(total[:, 0] > 0, np.sqrt(np.clip(gain.sum(axis=1) / 2, 0, 1)), 0.0)
 
 
-def measure(texts: pa.Array, references: list[dict], limits: Limits) -> dict[str, np.ndarray]:
-    """All counts, distances and verdicts of some texts."""
+def measure(texts: pa.Array, languages: pa.Array, references: list[dict], limits: Limits) -> dict[str, np.ndarray]:
+    """All counts, distances and verdicts of some texts with these language labels."""
     rows = len(texts)
     found = words.words(texts)
     chars = character_counts(texts)
@@ -188,6 +188,8 @@ def measure(texts: pa.Array, references: list[dict], limits: Limits) -> dict[str
     failed = (n_words < limits.least_words) | (100 * out["n_repeat_words"] > limits.repeated_percent * n_words)
     strange = (n_words >= limits.least_words_for_characters) & (by_characters > limits.character_distance)
     strange |= (n_words >= limits.least_words_for_vocabulary) & (by_words > limits.vocabulary_limit(n_words))
+    known = pa.array([reference["lang"] for reference in references], pa.string())
+    strange &= pc.is_in(pc.fill_null(languages.cast(pa.string()), ""), known).to_numpy(zero_copy_only=False)
     return out | {"base_failed": failed, "kept": ~failed & ~strange, "character_distance": by_characters, "vocabulary_distance": by_words}
 
 
@@ -203,17 +205,17 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are not
     read. A null text counts as empty and fails for having too few words.
     Repeated rows are judged one by one. A null ``lang`` is a language of its
-    own. Without any words in the table there is no reference, and only the
-    count-based limits apply.
+    own. Documents of a language with too few words for a reference are judged
+    by the count-based limits alone.
     """
     references = language_references(docs, limits)
 
     def judge(batches):
         for batch in words.slices(batches):
-            found = measure(batch.column("text"), references, limits)
+            found = measure(batch.column("text"), batch.column("lang"), references, limits)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.values())], names=["doc_id", *found])
 
-    return tables.map_arrow(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), judge, f"doc_id long, {MEASURES}")
+    return tables.map_arrow(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")), judge, f"doc_id long, {MEASURES}")
 
 
 def keep_good_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -222,6 +224,6 @@ def keep_good_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame
 
     def keep(batches):
         for batch in words.slices(batches):
-            yield batch.filter(pa.array(measure(batch.column("text"), references, limits)["kept"]))
+            yield batch.filter(pa.array(measure(batch.column("text"), batch.column("lang"), references, limits)["kept"]))
 
     return tables.map_arrow(docs, keep, docs.schema)

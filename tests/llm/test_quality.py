@@ -53,6 +53,23 @@ def test_strange_text_goes_and_plain_text_stays(spark, corpus):
     assert not rows[100].base_failed and not rows[101].base_failed and not rows[102].base_failed
 
 
+def test_rare_languages_are_judged_by_their_own_text_or_not_at_all(spark):
+    """Invented languages: the common one has over a thousand times the words of each rare one."""
+    rng = random.Random(8)
+
+    def foreign(n):
+        return " ".join(rng.choice(["zu", "ko", "mi", "ra", "te"]) if rng.random() < 0.5 else "".join(rng.choices("vwxyz", k=6)) for _ in range(n))
+
+    rows = [(i, "to be " * 50_000, "en", "s", 1) for i in range(70)]
+    rows += [(1000 + i, foreign(200), "rare", "s", 1) for i in range(30)]
+    rows += [(2000, plain_text(rng, 200).upper().replace(" ", "!! "), "rare", "s", 1), (3000, foreign(200), "single", "s", 1), (3001, "too short", "single", "s", 1)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    assert [r["lang"] for r in quality.language_references(docs, quality.Limits())] == ["en", "rare"]
+    kept = {r.doc_id for r in quality.judge_documents(docs.where("doc_id >= 1000 or doc_id = 0")).collect() if r.kept}
+    assert kept >= {*range(1000, 1030), 3000} and not kept & {2000, 3001}
+    assert {r.doc_id for r in quality.keep_good_documents(docs).collect()} == {*range(1000, 1030), 3000}
+
+
 def test_filter_keeps_all_columns_and_repeated_rows(spark, corpus):
     docs = documents(spark, corpus)
     docs = docs.union(docs.where("doc_id = 3")).selectExpr("*", "'x' as kept", "1 as n_words")
