@@ -33,6 +33,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+# Where an empty bin looks for a value: a row for each attempt, an order of its own for each bin. Bins of a
+# short line thus repeat its few minima independently, and bands stay as telling as in a long line.
+PROBES = np.argsort(_mixed(_mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64))).reshape(BINS, BINS), axis=0)
+
+
 def shingles(data: np.ndarray) -> np.ndarray:
     """The number that each run of ``SHINGLE`` bytes spells."""
     if len(data) < SHINGLE:
@@ -71,12 +76,14 @@ def _band_keys(lines: list[bytes]) -> np.ndarray:
     hashes, line = hashes[inside], line[: len(inside)][inside]
     signature = np.full(len(lines) * BINS, EMPTY, dtype=np.uint32)
     np.minimum.at(signature, line * BINS + ((hashes >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64), (hashes & np.uint64(0xFFFFFFFE)).astype(np.uint32))
-    signature = signature.reshape(-1, BINS)
-    # An empty bin takes the value of the next filled one, going around.
-    while (gaps := signature == EMPTY).any():
-        signature = np.where(gaps, np.roll(signature, -1, axis=1), signature)
+    gaps = np.flatnonzero(signature == EMPTY)
+    filled = signature.copy()
+    for probe in PROBES:
+        filled[gaps] = signature[gaps - gaps % BINS + probe[gaps % BINS]]
+        gaps = gaps[filled[gaps] == EMPTY]
+    signature = filled.reshape(-1, BINS)
     keys = np.zeros((len(lines), BANDS), dtype=np.uint64)
-    for i in range(ROWS):  # bins of a band lie far apart, as neighbours share values in short lines
+    for i in range(ROWS):
         keys = _mixed(keys + signature[:, i * BANDS : (i + 1) * BANDS] + np.arange(1, BANDS + 1, dtype=np.uint64))
     return keys
 
@@ -198,12 +205,11 @@ def similar_lines(docs: DataFrame, least: float) -> DataFrame:
     def deal(batches):
         for part in batches:
             lines = part.column("line").to_pylist()
-            keys = band_keys(lines).view(np.int64) if lines else np.zeros((0, BANDS), dtype=np.int64)
             large = part.column("size").to_numpy() > largest
             copies = np.where(large, BANDS, 1)
             row = np.repeat(np.arange(len(lines)), copies)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-            task = np.where(large[row], keys[row, place], part.column("component").to_numpy()[row])
+            task = part.column("component").to_numpy()[row]
+            task[large[row]] = band_keys([lines[i] for i in np.flatnonzero(large)]).view(np.int64).ravel()
             rows = part.select(["node", "line"]).take(pa.array(row))
             yield pa.RecordBatch.from_arrays([pa.array(task), *rows.columns], names=["task", "node", "line"])
 

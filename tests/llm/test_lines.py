@@ -58,6 +58,19 @@ def test_bands_find_nearly_all_similar_lines():
     assert len(close) > 100 and shared.mean() > 0.99
 
 
+def test_bands_find_similar_lines_of_any_length():
+    rng = random.Random(2)
+    for size in (10, 20, 30, 40, 100):  # distinct shingles of both lines together
+        same, pairs = size * 4 // 5, []
+        for _ in range(2000):
+            text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size + lines.SHINGLE - 1))
+            start = (size - same) // 2
+            pairs.append((text[: start + same + lines.SHINGLE - 1].encode(), text[start:].encode()))
+        close = [pair for pair in pairs if lines.similarity(*map(lines.shingle_set, pair)) >= 0.8]
+        keys = lines.band_keys([x for pair in close for x in pair])
+        assert len(close) > 1900 and (keys[::2] == keys[1::2]).any(axis=1).mean() > 0.98, size
+
+
 def test_large_groups_are_dealt_out_by_band(spark, monkeypatch):
     monkeypatch.setattr(lines, "LARGEST", 4)
     rng = random.Random(6)
