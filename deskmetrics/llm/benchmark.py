@@ -92,11 +92,16 @@ class Items:
     def __init__(self, rows: list[tuple[int, str]]):
         self.ids = [i for i, _ in rows]
         self.codes = [_word_codes(normal_words(text.encode())) for _, text in rows]
-        seeds = [rolling_shingles(codes) for codes in self.codes]
+        seeds = [rolling_shingles(codes, min(SHINGLE, len(codes))) for codes in self.codes]
         owner = np.repeat(np.arange(len(rows)), [len(x) for x in seeds])
         seeds = np.concatenate([np.zeros(0, np.uint64), *seeds])
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owner = seeds[order], owner[order]
+        self.short = sorted({len(codes) for codes in self.codes if 0 < len(codes) < SHINGLE})
+
+    def shingles(self, codes: np.ndarray) -> np.ndarray:
+        """Shingles of a document, also of each length that an item shorter than a shingle has."""
+        return np.concatenate([rolling_shingles(codes, n) for n in (*self.short, SHINGLE)])
 
     def near(self, shingles: np.ndarray, coverage: float) -> list[int]:
         """Items of which the shared shingles can cover enough words."""
@@ -107,19 +112,18 @@ class Items:
         return [int(i) for i, k in zip(item, n) if k * SHINGLE >= coverage * len(self.codes[i])]
 
 
-def rolling_shingles(codes: np.ndarray) -> np.ndarray:
-    """Position-free hashes of all shingles; a shorter text is one shingle."""
-    n = min(SHINGLE, len(codes))
+def rolling_shingles(codes: np.ndarray, n: int) -> np.ndarray:
+    """Position-free hashes of all runs of ``n`` words."""
     hashes = np.zeros(max(0, len(codes) - n + 1) if n else 0, dtype=np.uint64)
     for i in range(n):
         hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(FACTOR) + codes[i : i + len(hashes)]
     return hashes
 
 
-def leaks(codes: np.ndarray, shingles: np.ndarray, items: Items, coverage: float) -> list[tuple[int, float, int]]:
+def leaks(codes: np.ndarray, items: Items, coverage: float) -> list[tuple[int, float, int]]:
     """Item, covered share and number of tiles for each item that the document contains."""
     found = []
-    for k in items.near(shingles, coverage):
+    for k in items.near(items.shingles(codes), coverage):
         item = items.codes[k]
         tiles = tile(item, codes, min(SHINGLE, len(item)))
         share = sum(n for _, _, n in tiles) / len(item)
@@ -142,7 +146,7 @@ def _item_blocks(benchmark: DataFrame):
 
 
 def _codes_of(texts: pa.Array):
-    """Word codes and shingles of each text; equal words are normalized once."""
+    """Word codes of each text; equal words are normalized once."""
     tokens = words.words(texts)
     parts = [normal_words(w) for w in tokens.values.cast(pa.binary()).to_pylist()]
     code = np.fromiter((xxhash.xxh64_intdigest(p[0]) if p else 0 for p in parts), dtype=np.uint64, count=len(parts))
@@ -150,7 +154,7 @@ def _codes_of(texts: pa.Array):
     codes, row = code[tokens.codes[real]], tokens.row[real]
     ends = np.searchsorted(row, np.arange(len(texts) + 1))
     for start, stop in zip(ends, ends[1:]):
-        yield codes[start:stop], rolling_shingles(codes[start:stop])
+        yield codes[start:stop]
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -169,8 +173,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
         def run(batches):
             for part in words.slices(batches):
                 ids, rows = part.column("doc_id").to_pylist(), []
-                for i, (codes, shingles) in zip(ids, _codes_of(part.column("text"))):
-                    rows += [(i, *leak) for leak in leaks(codes, shingles, items, coverage)]
+                for i, codes in zip(ids, _codes_of(part.column("text"))):
+                    rows += [(i, *leak) for leak in leaks(codes, items, coverage)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
                     names=["doc_id", "item_id", "coverage", "tiles"],
@@ -190,7 +194,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float =
     def keep(items: Items):
         def run(batches):
             for part in words.slices(batches):
-                clean = [not leaks(codes, shingles, items, coverage) for codes, shingles in _codes_of(part.column("text"))]
+                clean = [not leaks(codes, items, coverage) for codes in _codes_of(part.column("text"))]
                 yield part.filter(pa.array(clean, pa.bool_()))
 
         return run

@@ -68,6 +68,15 @@ def test_copies_are_found_in_any_order_and_clean_text_is_not(spark, items, monke
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    """Invented items of one to four words."""
+    bench = spark.createDataFrame([(1, "Gravity?"), (2, "who was first"), (3, "name the red planet")], "item_id long, text string")
+    texts = ["we asked: who was first, and nobody knew", "please name the red planet now", "gravity holds all of us down here", "first was who the planet red name", "who was"]
+    docs = documents(spark, texts)
+    assert {(r.doc_id, r.item_id) for r in benchmark.contained_items(docs, bench).collect()} == {(0, 2), (1, 3), (2, 1)}
+    assert sorted(r.doc_id for r in benchmark.remove_contaminated(docs, bench).collect()) == [3, 4]
+
+
 def test_empty_tables(spark, items):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert benchmark.contained_items(documents(spark, ["a b c d e f"]), nothing).count() == 0
