@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.llm import benchmark, language_model, lines, passages, pieces, quality, simhash, tables, token_counts
+from deskmetrics.llm import benchmark, byte_pairs, language_model, lines, passages, pieces, quality, simhash, tables, token_counts, whitening
 
 
 def piece_model() -> str:
@@ -14,6 +14,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_pair_ranks() -> str:
+    """The byte-level BPE vocabulary for many languages in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_documents(tables.read_table(spark, folder, "documents"))
 
@@ -44,3 +49,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_documents(tables.read_table(spark, folder, "documents"))
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    return byte_pairs.encoding_digests(tables.read_table(spark, folder, "documents"), byte_pair_ranks())
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return whitening.whitened_components(tables.read_table(spark, folder, "embeddings"))
