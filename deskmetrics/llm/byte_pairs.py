@@ -6,10 +6,10 @@ bytes, and the first neighbouring pair whose joint bytes have the lowest rank
 is merged until no pair has a rank.
 
 Spark does the merging: a fold over the pieces of each distinct word, with the
-ranks as a literal in the plan. Words are made distinct within a few megabytes
-of text, so no text is shuffled. Words that are common in a sample of the
-texts are merged once, before all others, and looked up from then on; this
-saves time and changes no result. Inside Spark, bytes are written as the
+ranks as a literal in the plan. Words are made distinct within a task, so no
+text is shuffled. Words that are common in a sample of the texts are merged
+once, before all others, and looked up from then on; this saves time and
+changes no result. Inside Spark, bytes are written as the
 characters of the same numbers (Latin-1).
 """
 
@@ -19,6 +19,7 @@ import base64
 import heapq
 import json
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,12 @@ from deskmetrics.llm import tables
 
 # How texts are split: contractions, letters, digits, other signs, white space.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-TOGETHER = 2_000_000  # words whose distinct ones are merged together; a longer text stands alone
+TOGETHER = 250_000  # words that are handled at once; a longer text stands alone
+REMEMBERED = 500_000  # distinct words that a task remembers beside the common ones before it starts afresh
 LONG = 128  # bytes; the fold looks at every pair for every merge, so longer words are merged with a queue
 GROUPS = 1 << 14  # small maps that the ranks are dealt to, since Spark searches a map entry by entry
-SAMPLE_DOCUMENTS = 20_000  # documents searched for common words, about
-COMMON_WORDS = 300_000  # common words kept
+SAMPLE_DOCUMENTS = 10_000  # documents searched for common words, about
+COMMON_WORDS = 200_000  # common words kept
 
 
 class Ranks:
@@ -106,7 +108,7 @@ def with_value(value: Column, use) -> Column:
 
 def rank(piece: Column, ranks: Column) -> Column:
     """The rank of a piece, null if it has none."""
-    return F.get(ranks, (F.crc32(piece.cast("binary")) % GROUPS).cast("int"))[piece]
+    return F.get(ranks, F.crc32(piece.cast("binary")).bitwiseAND(GROUPS - 1).cast("int"))[piece]
 
 
 def encode_word(word: Column, ranks: Column) -> Column:
@@ -122,14 +124,15 @@ def encode_word(word: Column, ranks: Column) -> Column:
 
 def merge_first(pieces: Column, ranks: Column) -> Column:
     """``pieces`` with the first pair of lowest rank joined, or no longer open if no pair has a rank."""
-    joint = F.transform(pieces, lambda piece, i: rank(F.concat(piece, F.get(pieces, i + 1)), ranks))
+    pairs = F.transform(pieces, lambda piece, i: F.concat(piece, F.get(pieces, i + 1)))
+    found = F.transform(pairs, lambda pair: rank(pair, ranks))
 
     def join(at: Column) -> Column:
-        joined = F.filter(pieces, lambda piece, i: i != at)
+        joined = F.filter(pieces, lambda _, i: i != at)
         merged = F.transform(joined, lambda piece, i: F.when(i == at - 1, F.concat(piece, F.get(pieces, at))).otherwise(piece))
         return F.when(at > 0, F.struct(merged.alias("pieces"), F.lit(True).alias("open"))).otherwise(F.struct(pieces.alias("pieces"), F.lit(False).alias("open")))
 
-    place = with_value(joint, lambda found: F.coalesce(F.array_position(found, F.array_min(found)).cast("int"), F.lit(0)))
+    place = with_value(found, lambda found: F.coalesce(F.array_position(found, F.array_min(found)).cast("int"), F.lit(0)))
     return with_value(place, join)
 
 
@@ -154,6 +157,18 @@ def common_words(docs: DataFrame, ranks: Ranks) -> tuple[pa.Array, pa.Array]:
     return table["word"].combine_chunks(), table["ids"].combine_chunks()
 
 
+def by_word_count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive documents of about ``TOGETHER`` words."""
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch.column("words")).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def encode_documents(docs: DataFrame, rank_file: str, key: str = "doc_id") -> DataFrame:
     """``key`` and ``ids``, the token numbers of the whole text, for each row of ``docs``.
 
@@ -165,45 +180,41 @@ def encode_documents(docs: DataFrame, rank_file: str, key: str = "doc_id") -> Da
     common, common_ids = common_words(docs, ranks)
 
     def gather(batches):
-        """Distinct words of consecutive documents, and each document as places in common and other words."""
-        for batch in batches:
-            lists = batch.column("words")
-            ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            start = 0
-            while start < batch.num_rows:
-                before = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
-                part = batch.slice(start, stop - start)
-                words = part.column("words").flatten().dictionary_encode()
-                known = pc.index_in(words.dictionary, value_set=common)
-                places = pc.fill_null(known, 0).to_numpy(zero_copy_only=False).astype(np.int32)
-                fresh = known.is_null().to_numpy(zero_copy_only=False)
-                places[fresh] = len(common) + np.arange(fresh.sum(), dtype=np.int32)
-                codes = places[words.indices.to_numpy(zero_copy_only=False)]
-                columns = [part.column("key"), pc.list_value_length(part.column("words")), pa.array(codes), words.dictionary.filter(pa.array(fresh))]
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], x) for x in columns], names=["keys", "sizes", "codes", "words"])
-                start = stop
+        """Each word as its place among the common words and those met before in the task; new words as they come."""
+        first = {word: i for i, word in enumerate(common.to_pylist())}
+        places = dict(first)
+        for part in by_word_count(batches):
+            if restart := len(places) > len(first) + REMEMBERED:
+                places = dict(first)
+            met = len(places)
+            words = part.column("words").flatten().dictionary_encode()
+            values = words.dictionary.to_pylist()
+            place = np.fromiter((places.setdefault(word, len(places)) for word in values), np.int32, len(values))
+            codes = place[words.indices.to_numpy(zero_copy_only=False)]
+            columns = [part.column("key"), pc.list_value_length(part.column("words")), pa.array(codes), words.dictionary.filter(pa.array(place >= met))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([restart]), *(pa.ListArray.from_arrays([0, len(x)], x) for x in columns)], names=["restart", "keys", "sizes", "codes", "words"]
+            )
 
     def place(batches):
-        """Token numbers of each document from those of its words."""
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                keys, sizes, codes, long, ids = (row.column(c).flatten() for c in ("keys", "sizes", "codes", "long", "ids"))
-                if long.null_count < len(long):
-                    found = [x if word is None else ranks.encode_long(word) for word, x in zip(long.to_pylist(), ids.to_pylist())]
-                    ids = pa.array(found, pa.list_(pa.int32()))
-                lists = pa.concat_arrays([common_ids, ids.cast(common_ids.type)])
-                tokens = lists.take(codes)
-                starts = np.append(0, np.cumsum(sizes.to_numpy(zero_copy_only=False)))
-                offsets = tokens.offsets.to_numpy()[starts].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(offsets - offsets[0], tokens.flatten())], names=[key, "ids"])
+        """The token numbers of each document, from those of its words; reads what ``gather`` wrote in the same task."""
+        known = common_ids
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            keys, sizes, codes, long, ids = (row.column(c).flatten() for c in ("keys", "sizes", "codes", "long", "ids"))
+            if long.null_count < len(long):
+                found = [x if word is None else ranks.encode_long(word) for word, x in zip(long.to_pylist(), ids.to_pylist())]
+                ids = pa.array(found, common_ids.type)
+            known = pa.concat_arrays([common_ids if row.column("restart")[0].as_py() else known, ids.cast(common_ids.type)])
+            tokens = known.take(codes)
+            starts = np.append(0, np.cumsum(sizes.to_numpy(zero_copy_only=False)))
+            offsets = tokens.offsets.to_numpy()[starts]
+            yield pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(offsets - offsets[0], tokens.flatten())], names=[key, "ids"])
 
     texts = docs.select(F.col(key).cast("long").alias("key"), split_words(F.col("text")).alias("words"))
-    parts = tables.map_arrow(texts, gather, "keys array<long>, sizes array<int>, codes array<int>, words array<string>")
+    parts = tables.map_arrow(texts, gather, "restart boolean, keys array<long>, sizes array<int>, codes array<int>, words array<string>")
     short = F.transform("words", lambda word: F.when(F.octet_length(word) <= LONG, word).otherwise(""))
     long = F.transform("words", lambda word: F.when(F.octet_length(word) > LONG, word.cast("binary")))
-    merged = parts.select("keys", "sizes", "codes", long.alias("long"), ranks.encode_words(as_characters(short)).alias("ids"))
+    merged = parts.select("restart", "keys", "sizes", "codes", long.alias("long"), ranks.encode_words(as_characters(short)).alias("ids"))
     return tables.map_arrow(merged, place, f"{key} long, ids array<int>")
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.llm import benchmark, byte_pairs, language_model, lines, passages, pieces, quality, simhash, tables, token_counts, whitening
+from deskmetrics.llm import benchmark, byte_pairs, language_model, lines, passages, pieces, quality, simhash, spelling, tables, token_counts, whitening
 
 
 def piece_model() -> str:
@@ -51,6 +51,10 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_documents(tables.read_table(spark, folder, "documents"))
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.spelling_variants(tables.read_table(spark, folder, "documents"))
+
+
 def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
     return byte_pairs.encoding_digests(tables.read_table(spark, folder, "documents"), byte_pair_ranks())
 
