@@ -18,7 +18,7 @@ from deskmetrics.session import build_session
 
 
 def jobs() -> dict:
-    skip = {"table_path", "raw_tickets", "sla_targets", "clean_table", "raw_feed", "new_run_dir"}
+    skip = {"table_path", "raw_tickets", "sla_targets", "clean_table", "raw_feed", "sync_feed", "ticket_assignments", "new_run_dir"}
     found = {}
     for name, fn in vars(catalog).items():
         if name.startswith("_") or name in skip or not callable(fn) or inspect.isclass(fn):

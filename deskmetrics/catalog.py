@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmetrics.plans import cleaning, estimates, incremental, models, pipeline, quality, reports, sql_reports, trends
+from deskmetrics.plans import agents, cleaning, estimates, history, incremental, models, pipeline, quality, reports, sql_reports, trends, unified
 from deskmetrics.session import new_run_dir
 from deskmetrics.streaming import feed as stream_feed
 from deskmetrics.streaming import tickets as stream_tickets
 from deskmetrics.plans import feed_cleaning
 from deskmetrics.sources import feed
 from deskmetrics.sources.exports import read_ticket_exports
+from deskmetrics.sources.files import write_table
 from deskmetrics.sources.targets import read_sla_targets
 
 
@@ -122,6 +123,49 @@ def late_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_versions(raw_tickets(spark, base_dir))
 
 
+def tickets_missing_from_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.tickets_missing_from_reports(raw_tickets(spark, base_dir), sla_targets(spark, base_dir))
+
+
+def _published(spark: SparkSession, job: str, table: DataFrame, **others: DataFrame) -> DataFrame:
+    """Write a job's table, and others beside it, to a fresh run folder; returns the table as written."""
+    run = new_run_dir(spark, job)
+    for name, frame in {job: table, **others}.items():
+        write_table(frame, f"{run}/{name}")
+    return spark.read.parquet(f"{run}/{job}")
+
+
+# History -------------------------------------------------------------------
+
+
+def ticket_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every valid ticket version with the period in which it was current."""
+    return _published(spark, "ticket_history", history.ticket_history(raw_tickets(spark, base_dir), sla_targets(spark, base_dir)))
+
+
+def time_in_status_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.time_in_status_by_category(history.ticket_history(raw_tickets(spark, base_dir), sla_targets(spark, base_dir)))
+
+
+def month_end_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.month_end_restatement(raw_tickets(spark, base_dir), sla_targets(spark, base_dir))
+
+
+# Agents --------------------------------------------------------------------
+
+
+def ticket_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(base_dir, "ticket_assignments"))
+
+
+def agent_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.agent_performance(clean_table(spark, base_dir), ticket_assignments(spark, base_dir))
+
+
+def agent_daily_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.agent_daily_workload(clean_table(spark, base_dir), ticket_assignments(spark, base_dir))
+
+
 # Reports -------------------------------------------------------------------
 
 
@@ -162,6 +206,7 @@ csat_distribution = _report(reports.csat_distribution)
 reopen_by_team_priority = _report(reports.reopen_by_team_priority)
 weekly_team_share = _report(reports.weekly_team_share)
 hourly_arrival_profile = _report(reports.hourly_arrival_profile)
+mix_adjusted_team_sla = _report(reports.mix_adjusted_team_sla)
 rolling_7day_sla_by_team = _report(trends.rolling_7day_sla_by_team)
 weekly_volume_change = _report(trends.weekly_volume_change)
 team_weekly_sla_rank = _report(trends.team_weekly_sla_rank)
@@ -169,6 +214,11 @@ daily_open_backlog = _report(trends.daily_open_backlog)
 repeat_contact_customers = _report(trends.repeat_contact_customers)
 
 
+def dashboard_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the dashboard's fact table of additive measures."""
+    return _published(spark, "dashboard_facts", reports.dashboard_facts(clean_table(spark, base_dir)))
+
+
 def open_backlog_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = raw_tickets(spark, base_dir)
     return trends.open_backlog_aging(cleaning.clean_tickets(raw, sla_targets(spark, base_dir)), raw)
@@ -213,6 +263,22 @@ def clean_feed_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_cleaning.clean_feed_tickets(raw_feed(spark, base_dir), sla_targets(spark, base_dir)).clean
 
 
+def sync_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.read_ticket_feed(spark, table_path(base_dir, "ticket_sync_feed"))
+
+
+def unify_ticket_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one clean table over exports and both feeds, with the rejected rows and unreadable payloads beside it."""
+    feeds = {"feed": raw_feed(spark, base_dir), "sync_feed": sync_feed(spark, base_dir)}
+    result = unified.unify_ticket_sources(raw_tickets(spark, base_dir), feeds, sla_targets(spark, base_dir))
+    return _published(spark, "unified_tickets", result.clean, rejected=result.rejected, unreadable=result.unreadable)
+
+
+def feed_export_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    fed = feed_cleaning.clean_feed_tickets(sync_feed(spark, base_dir), sla_targets(spark, base_dir)).clean
+    return unified.feed_export_overlap(clean_table(spark, base_dir), fed)
+
+
 # Publishing runs -----------------------------------------------------------
 
 

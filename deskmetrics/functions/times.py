@@ -27,17 +27,17 @@ _YEAR_DASH = r"^([0-9]{4})-" + _D12 + "-" + _D12 + r"(?:[ T]([0-9]{1,2}):([0-9]{
 _YEAR_SLASH = r"^([0-9]{4})/" + _D12 + "/" + _D12 + _TIME + "$"
 _NUMERIC_DATE = r"^" + _D12 + "([/-])" + _D12 + r"\2([0-9]{4})" + _TIME + "$"
 _NUMERIC_DATE_12H = r"^" + _D12 + "/" + _D12 + r"/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])$"
-_NAMED_MONTH = r"^" + _D12 + r" ([A-Za-z]{3}) ([0-9]{4})" + _TIME + "$"
+_NAMED_MONTH = r"^" + _D12 + r" ([A-Za-z]{3}) ([0-9]{4})$"
 
 # Tried in order: year first (yyyy-M-d[ H:mm[:ss]], yyyy-M-d'T'H:mm[:ss],
 # yyyy/M/d[ H:mm[:ss]]), day first (d/M/yyyy or d-M-yyyy with optional
-# H:mm[:ss], d/M/yyyy h:mm AM/PM), then d MMM yyyy[ H:mm[:ss]].
+# H:mm[:ss], d/M/yyyy h:mm AM/PM), then d MMM yyyy.
 PREFERRED_LAYOUTS = [
     (_YEAR_DASH, "$1|$2|$3|$4|$5|$6|"),
     (_YEAR_SLASH, "$1|$2|$3|$4|$5|$6|"),
     (_NUMERIC_DATE, "$4|$3|$1|$5|$6|$7|"),
     (_NUMERIC_DATE_12H, "$3|$2|$1|$4|$5||$6"),
-    (_NAMED_MONTH, "$3|$2|$1|$4|$5|$6|"),
+    (_NAMED_MONTH, "$3|$2|$1||||"),
 ]
 # Month-first readings (M/d/yyyy, M-d-yyyy, M/d/yyyy h:mm AM/PM), used only
 # when the day-first reading of the same text is not a valid date.

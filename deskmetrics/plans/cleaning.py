@@ -36,23 +36,32 @@ from deskmetrics.operators.values import clean_ticket_values
 from deskmetrics.schemas import CLEAN_FIELDS, INPUT_ORDER, TICKET_FIELDS
 
 
-def validated_rows(raw: DataFrame, targets: DataFrame, order_cols: list[str] = INPUT_ORDER) -> DataFrame:
+def validated_rows(
+    raw: DataFrame, targets: DataFrame, order_cols: list[str] = INPUT_ORDER, source: list[str] | None = None
+) -> DataFrame:
     """Steps 1-3: distinct raw rows, cleaned, joined to targets, with ``rejection_reason``.
 
-    Fails when the target lookup repeats a priority.
+    Rows that differ in one of the ``source`` columns are no copies of each
+    other; these columns are kept. Fails when the target lookup repeats a
+    priority.
     """
+    fields = [*TICKET_FIELDS, *(source or [])]
     targets = checked_targets(targets)
-    keyed = with_partition_key(raw.select(*TICKET_FIELDS, *order_cols))
-    distinct = first_copies(keyed.repartition(F.col(PARTITION_KEY)), order_cols)
+    keyed = with_partition_key(raw.select(*fields, *order_cols))
+    distinct = first_copies(keyed.repartition(F.col(PARTITION_KEY)), order_cols, fields)
     typed = clean_ticket_values(distinct)
     joined = attach_targets(typed, targets)
     return joined.withColumn("rejection_reason", rejection_reason())
 
 
+def valid_rows(validated: DataFrame) -> DataFrame:
+    """The rows that pass every rule: all valid versions of all tickets."""
+    return validated.filter(F.col("rejection_reason") == "")
+
+
 def clean_from_validated(validated: DataFrame) -> DataFrame:
     """Steps 4-5: the latest valid row per ticket with targets and SLA fields (24 columns)."""
-    valid = validated.filter(F.col("rejection_reason") == "")
-    return with_sla_fields(keep_latest(valid)).select(*CLEAN_FIELDS)
+    return with_sla_fields(keep_latest(valid_rows(validated))).select(*CLEAN_FIELDS)
 
 
 def rejected_from_validated(validated: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from deskmetrics.functions.labels import normalize_label
 from deskmetrics.functions.numbers import with_parsed_numbers
 from deskmetrics.functions.times import with_parsed_times
 from deskmetrics.operators.values import clean_ticket_values
-from deskmetrics.operators.validation import attach_targets, checked_targets, rejection_reason
+from deskmetrics.operators.validation import RULE_CODES, attach_targets, checked_targets, rejection_reason
+from deskmetrics.plans.cleaning import validated_rows
 from deskmetrics.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, LABEL_FIELDS, NUMERIC_FIELDS, TICKET_FIELDS, TIME_FIELDS
 from deskmetrics.sources.exports import header_mapping
 
@@ -172,3 +173,20 @@ def export_file_quality(raw: DataFrame, targets: DataFrame) -> DataFrame:
         )
         .orderBy("exported_at", "export_file")
     )
+
+
+def tickets_missing_from_reports(raw: DataFrame, targets: DataFrame) -> DataFrame:
+    """Tickets of which every version was rejected, with all rules that any of them failed.
+
+    The rules come in their usual order, each followed by ``;``. One pass
+    over the validated rows, which are already grouped by ticket.
+    """
+    rows = validated_rows(raw, targets).where("ticket_id is not null")
+    failed = [F.when(F.max(F.col("rejection_reason").contains(f"{code};")), f"{code};") for code in RULE_CODES]
+    tickets = rows.groupBy("ticket_id").agg(
+        F.count("*").alias("rejected_rows"),
+        F.concat_ws("", *failed).alias("failed_rules"),
+        F.max("updated_at").alias("last_updated_at"),
+        F.min(F.length("rejection_reason")).alias("_least"),
+    )
+    return tickets.where("_least > 0").drop("_least")

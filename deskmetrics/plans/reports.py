@@ -399,3 +399,50 @@ def hourly_arrival_profile(clean: DataFrame) -> DataFrame:
         "tickets",
         r2(F.col("tickets") * F.lit(100.0) / F.sum("tickets").over(everything)).alias("share_pct"),
     ).orderBy("weekday", "hour")
+
+
+def mix_adjusted_team_sla(clean: DataFrame) -> DataFrame:
+    """Per team: SLA compliance beside what its mix of priorities and categories leads one to expect.
+
+    The expected value of a ticket is the mean of all teams' resolved tickets
+    with its priority and category. Both means are taken from sums by team,
+    priority and category, so the tickets are read once.
+    """
+    cells = (
+        labeled(clean, "assigned_team")
+        .filter(resolved())
+        .groupBy("assigned_team", "priority", "category")
+        .agg(F.count("*").alias("tickets"), F.sum("overall_sla_met").alias("met"))
+    )
+    mix = Window.partitionBy("priority", "category")
+    expected = cells.withColumn("expected", F.col("tickets") * F.sum("met").over(mix) / F.sum("tickets").over(mix))
+    return (
+        expected.groupBy("assigned_team")
+        .agg(
+            F.sum("tickets").alias("resolved_tickets"),
+            (100 * F.sum("met") / F.sum("tickets")).alias("sla_compliance"),
+            (100 * F.sum("expected") / F.sum("tickets")).alias("expected_compliance"),
+        )
+        .orderBy("assigned_team")
+    )
+
+
+FACT_LABELS = ["assigned_team", "category", "priority", "channel", "source_system"]
+
+
+def dashboard_facts(clean: DataFrame) -> DataFrame:
+    """Measures per day and labels that can be summed over any choice of them; rates follow from the sums."""
+    measures = {
+        "resolved_tickets": F.lit(1),
+        "sla_met_tickets": F.col("overall_sla_met"),
+        "reopened_tickets": F.col("is_reopened"),
+        "resolution_hours_sum": F.col("resolution_hours"),
+        "csat_count": F.when(F.col("csat_score").isNotNull(), 1),
+        "csat_sum": F.col("csat_score"),
+    }
+    sums = [F.coalesce(F.sum(F.when(resolved(), value)), F.lit(0)).alias(name) for name, value in measures.items()]
+    return (
+        with_report_labels(clean)
+        .groupBy("created_date", *FACT_LABELS)
+        .agg(F.count("*").alias("total_tickets"), F.sum("first_response_minutes").alias("first_response_minutes_sum"), *sums)
+    )

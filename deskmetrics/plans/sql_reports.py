@@ -52,7 +52,7 @@ SQL_REPORTS = {
         SELECT priority, count(*) AS tickets, round(avg(resolved_in_sla) * 100, 2) AS sla_compliance_pct
         FROM {SQL_VIEW}
         GROUP BY ALL
-        ORDER BY array_position(array('Low', 'Medium', 'High', 'Critical'), priority) DESC, priority""",
+        ORDER BY coalesce(array_position(array('Medium', 'High', 'Critical'), priority), 0) DESC, priority""",
     "sql_priority_sla_by_volume": f"""
         SELECT priority, count(*) AS tickets, round(avg(resolved_in_sla) * 100, 2) AS sla_compliance_pct
         FROM {SQL_VIEW}

@@ -8,7 +8,9 @@ the right field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.labels import null_if_missing
@@ -63,32 +65,39 @@ def read_ticket_exports(spark: SparkSession, path: str) -> DataFrame:
     return scan_raw_tickets(spark.read.parquet(path))
 
 
-def read_ticket_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read headered ticket CSV files as raw export lines.
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files below ``path``, grouped by their header line."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("seq")
+    )
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "seq").alias("header"))
+    return {row.header: row.files for row in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
+
+
+def read_ticket_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of headered CSV exports as raw export lines.
 
-    Every cell is read as text and bound by its normalized header. Each file
-    is one export: export_file is its name, exported_at its modification
-    time and line_no the 1-based position of the record in it. Set
-    ``multi_line`` when quoted fields hold line breaks (such files cannot be
-    split across tasks).
+    Files may differ in the order and spelling of their columns: those with
+    the same header are read together and bound by normalized name, and a
+    header that lacks a ticket field fails the run. Cells are text and may hold line
+    breaks, so each file is read by one task. The origin comes from columns
+    ``export_file``, ``line_no`` and ``exported_at`` (a folder named
+    ``export_file=...`` counts as a column); without them it is the file's name, the record's
+    place in it and its modification time.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    bound = bind_ticket_columns(raw)
-    located = bound.select(
-        *TICKET_FIELDS,
-        F.col("_metadata.file_name").alias("export_file"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    per_file = Window.partitionBy("export_file").orderBy("_block", "_seq")
-    lines = located.withColumn("line_no", F.row_number().over(per_file)).drop("_block", "_seq")
-    return scan_raw_tickets(lines)
+    options = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "basePath": path}
+    origin = {
+        "export_file": F.col("_metadata.file_name"),
+        # Records of one file follow each other in one task.
+        "line_no": (F.monotonically_increasing_id().bitwiseAND((1 << 31) - 1) + 1).cast("int"),
+        "exported_at": F.col("_metadata.file_modification_time"),
+    }
+    parts = []
+    for files in files_by_header(spark, path).values():
+        raw = spark.read.options(**options).csv(files)
+        located = raw.select("*", *[place.alias(f"_{name}") for name, place in origin.items()])
+        bound = bind_ticket_columns(located)
+        parts.append(bound.select(*TICKET_FIELDS, *[F.col(c if c in bound.columns else f"_{c}").alias(c) for c in ORIGIN_FIELDS]))
+    if not parts:
+        raise ValueError(f"no CSV exports below {path}")
+    return reduce(DataFrame.union, [scan_raw_tickets(part) for part in parts])

@@ -23,7 +23,9 @@ def test_one_changed_character_never_stops_the_job(spark):
 
 @pytest.fixture(scope="module")
 def clean(spark, data_dir):
-    return catalog.clean_tickets(spark, f"{data_dir}/sf0.001").persist()
+    table = catalog.clean_tickets(spark, f"{data_dir}/sf0.001").persist()
+    yield table
+    table.unpersist()
 
 
 @pytest.mark.parametrize("rows, total", [("1 = 0", 0), ("status <> 'Resolved'", None)])

@@ -25,7 +25,8 @@ def test_time_readings(spark):
         "12/16/2025 10:15 PM": dt.datetime(2025, 12, 16, 22, 15),
         "12/16/2025 12:15 AM": dt.datetime(2025, 12, 16, 0, 15),
         "05/06/2025 10:15 PM": dt.datetime(2025, 6, 5, 22, 15),
-        "5 Mar 2025 10:00": dt.datetime(2025, 3, 5, 10, 0),
+        "5 Mar 2025": dt.datetime(2025, 3, 5),
+        "5 Mar 2025 10:00": None,
         "2025/3/9 2:30": dt.datetime(2025, 3, 9, 2, 30),
         "2025-01-05 23:59:60": None,
         "2025-01-05 24:00": None,
