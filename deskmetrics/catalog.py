@@ -68,9 +68,7 @@ def duplicate_target_priorities(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = raw_tickets(spark, base_dir)
-    targets = sla_targets(spark, base_dir)
-    return cleaning.quality_report(raw, cleaning.clean_tickets(raw, targets), cleaning.rejected_tickets(raw, targets))
+    return cleaning.quality_of_run(raw_tickets(spark, base_dir), sla_targets(spark, base_dir))
 
 
 def exact_duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,13 +252,15 @@ def raw_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_ticket_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed feed events (redeliveries dropped, unreadable payloads left to the quarantine)."""
-    return feed.ingest_ticket_feed(raw_feed(spark, base_dir)).events
+    """Write parsed feed events without redeliveries, and unreadable payloads with their reasons beside them."""
+    result = feed.ingest_ticket_feed(raw_feed(spark, base_dir))
+    return _published(spark, "feed_events", result.events, unreadable=result.quarantine)
 
 
 def clean_feed_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean ticket table of feed tickets."""
-    return feed_cleaning.clean_feed_tickets(raw_feed(spark, base_dir), sla_targets(spark, base_dir)).clean
+    """Write the clean table of feed tickets, with rejected rows and unreadable payloads beside it."""
+    result = feed_cleaning.clean_feed_tickets(raw_feed(spark, base_dir), sla_targets(spark, base_dir))
+    return _published(spark, "clean_feed_tickets", result.clean, rejected=result.rejected, unreadable=result.unreadable)
 
 
 def sync_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,12 +284,12 @@ def feed_export_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the four standard reports under a fresh run folder; returns what was written."""
-    return pipeline.publish_reports(spark, clean_table(spark, base_dir), new_run_dir(spark, "publish_reports"))
+    return pipeline.publish_reports(spark, _published(spark, "clean_tickets", clean_table(spark, base_dir)), new_run_dir(spark, "publish_reports"))
 
 
 def run_sql_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the exported SQL reports and write each under its name; returns what was written."""
-    return pipeline.run_sql_reports(spark, clean_table(spark, base_dir), new_run_dir(spark, "run_sql_reports"))
+    return pipeline.run_sql_reports(spark, _published(spark, "clean_tickets", clean_table(spark, base_dir)), new_run_dir(spark, "run_sql_reports"))
 
 
 def run_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:

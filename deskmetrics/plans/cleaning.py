@@ -19,11 +19,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.operators.copies import PARTITION_KEY, first_copies, with_partition_key
-from deskmetrics.operators.latest import keep_latest, version_counts
+from deskmetrics.operators.copies import PARTITION_KEY, count_exact_copies, first_copies, with_partition_key
+from deskmetrics.operators.latest import keep_latest, latest_order, version_counts
 from deskmetrics.operators.sla import with_sla_fields
 from deskmetrics.operators.validation import (
     RULE_CODES,
@@ -34,6 +34,7 @@ from deskmetrics.operators.validation import (
 )
 from deskmetrics.operators.values import clean_ticket_values
 from deskmetrics.schemas import CLEAN_FIELDS, INPUT_ORDER, TICKET_FIELDS
+from deskmetrics.session import work_root
 
 
 def validated_rows(
@@ -134,6 +135,27 @@ def quality_report(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> Dat
     )
 
 
+def quality_of_run(raw: DataFrame, targets: DataFrame) -> DataFrame:
+    """The :func:`quality_report` of a run whose tables are not needed otherwise, cleaning once.
+
+    Clean and rejected rows are counted in the partitions that validation made.
+    """
+    outcome = Window.partitionBy(PARTITION_KEY, "_valid").orderBy(*latest_order())
+    rows = validated_rows(raw, targets).withColumn("_valid", F.col("rejection_reason") == "").withColumn("_rank", F.row_number().over(outcome))
+    kept = with_sla_fields(rows.where("_rank = 1 or not _valid"))
+    work_root(raw.sparkSession)
+    counted = kept.groupBy("_valid").agg(F.count("*").alias("n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in CLEAN_FIELDS]).checkpoint()
+
+    def count(name: str, valid: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_valid") == valid, F.col(name))), F.lit(0)).cast("bigint")
+
+    nulls = F.create_map(*[x for c in CLEAN_FIELDS for x in (F.lit(c), count(c, True))])
+    outcomes = counted.agg(count("n", True).alias("valid_clean_rows"), count("n", False).alias("rejected_rows"), nulls.alias("missing_values_after_cleaning"))
+    return count_exact_copies(raw).crossJoin(outcomes).select(
+        "raw_rows", F.col("exact_duplicates").alias("exact_duplicates_removed"), "valid_clean_rows", "rejected_rows", "missing_values_after_cleaning"
+    )
+
+
 @dataclass
 class CleanRun:
     """The outputs of one cleaning run over the same validated rows."""

@@ -18,6 +18,7 @@ from deskmetrics.functions.labels import report_label
 from deskmetrics.functions.numbers import pct, r2
 from deskmetrics.operators.percentiles import exact_percentiles
 from deskmetrics.schemas import CLEAN_FIELDS, LABEL_FIELDS
+from deskmetrics.session import work_root
 
 def resolved() -> Column:
     """True for rows with status ``Resolved``."""
@@ -40,17 +41,34 @@ def labeled(clean: DataFrame, key: str) -> DataFrame:
 
 
 def kpi_summary(clean: DataFrame) -> DataFrame:
-    """The eight headline KPIs as (metric, value) rows, in their fixed order."""
-    totals = clean.agg(
-        F.count(F.lit(1)).cast("double").alias("total"),
-        F.count_if(resolved()).cast("double").alias("resolved"),
-        F.count_if(F.col("status").isin("Open", "Pending")).cast("double").alias("backlog"),
-        pct(resolved_mean("overall_sla_met")).alias("sla"),
-        r2(F.avg("first_response_minutes")).alias("response"),
-        r2(resolved_mean("csat_score")).alias("csat"),
-        pct(resolved_mean("is_reopened")).alias("reopen"),
+    """The eight headline KPIs as (metric, value) rows, in their fixed order.
+
+    Tickets are summed once by status and resolution hours; that table, kept
+    in the checkpoint folder, gives the totals and the exact median.
+    """
+    work_root(clean.sparkSession)
+    measures = ["overall_sla_met", "first_response_minutes", "csat_score", "is_reopened"]
+    sums = [x for c in measures for x in (F.sum(c).cast("double").alias(c), F.count(c).alias(f"{c}_n"))]
+    cells = clean.groupBy("status", "resolution_hours").agg(F.count("*").alias("n"), *sums).checkpoint()
+
+    def mean(c: str, rows: Column | None = None) -> Column:
+        kept = F.lit(True) if rows is None else rows
+        count = F.sum(F.when(kept, F.col(f"{c}_n")))
+        return F.when(count > 0, F.sum(F.when(kept, F.col(c))) / count)
+
+    def tickets(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0)).cast("double")
+
+    totals = cells.agg(
+        tickets(F.lit(True)).alias("total"),
+        tickets(resolved()).alias("resolved"),
+        tickets(F.col("status").isin("Open", "Pending")).alias("backlog"),
+        pct(mean("overall_sla_met", resolved())).alias("sla"),
+        r2(mean("first_response_minutes")).alias("response"),
+        r2(mean("csat_score", resolved())).alias("csat"),
+        pct(mean("is_reopened", resolved())).alias("reopen"),
     )
-    median = exact_percentiles(clean.filter(resolved()), [], "resolution_hours", {"median": 0.5}).select(
+    median = exact_percentiles(cells.filter(resolved()), [], "resolution_hours", {"median": 0.5}, count_col="n").select(
         r2(F.col("median")).alias("median")
     )
     wide = totals.join(median, F.lit(True), "left")  # without resolved tickets there is no median

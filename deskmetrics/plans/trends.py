@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.numbers import pct, r2
 from deskmetrics.functions.times import ntz_micros
 from deskmetrics.plans.reports import labeled, resolved
+from deskmetrics.session import work_root
 
 HOUR_US = 3_600_000_000
 REPEAT_WINDOW_HOURS = 168
@@ -92,30 +93,28 @@ def daily_open_backlog(clean: DataFrame) -> DataFrame:
     """For every calendar day from the first to the last creation day: tickets still open at its end.
 
     A ticket counts from its creation day on, until the day a Resolved
-    ticket was resolved. Per-day creation and resolution counts are
-    aggregated first; running sums then run over one row per day.
+    ticket was resolved. Each ticket adds one on the first of these days and
+    takes one off on the other; running sums go over one row per day.
     """
-    created = clean.groupBy(F.to_date("created_at").alias("_day")).agg(F.count(F.lit(1)).alias("_opened"))
-    closed = (
-        clean.filter(resolved())
-        .groupBy(F.to_date("resolved_at").alias("_day"))
-        .agg(F.count(F.lit(1)).alias("_closed"))
+    closed = F.when(resolved(), F.to_date("resolved_at"))
+    changes = clean.select(
+        F.explode(F.array(F.struct(F.to_date("created_at").alias("day"), F.lit(1).alias("change")), F.struct(closed.alias("day"), F.lit(-1).alias("change")))).alias("x")
     )
-    span = created.agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
-    days = span.select(F.explode(F.sequence("_first", "_last")).alias("_day"))
-    flows = (
-        days.join(created, on="_day", how="left")
-        .join(closed, on="_day", how="left")
-        .fillna(0, subset=["_opened", "_closed"])
+    work_root(clean.sparkSession)
+    daily = (
+        changes.where("x.day is not null")
+        .groupBy("x.day")
+        .agg(F.sum("x.change").alias("change"), F.max(F.when(F.col("x.change") > 0, F.col("x.day"))).alias("created"))
+        .checkpoint()
+    )
+    # No ticket is resolved before it was created, so the first change is a creation.
+    days = daily.agg(F.min("created").alias("first"), F.max("created").alias("last")).select(F.explode(F.sequence("first", "last")).alias("day"))
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        days.join(daily, "day", "left")
+        .select(F.col("day").cast("string").alias("open_date"), F.sum(F.coalesce("change", F.lit(0))).over(upto).cast("bigint").alias("open_tickets"))
+        .orderBy("open_date")
     )
-    # One row per calendar day, so the running sum is a small single-partition
-    # window. Validation guarantees a Resolved ticket is resolved no earlier
-    # than it was created, so no closing falls before the first day.
-    upto = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
-    return flows.select(
-        F.col("_day").cast("string").alias("open_date"),
-        (F.sum("_opened").over(upto) - F.sum("_closed").over(upto)).cast("bigint").alias("open_tickets"),
-    ).orderBy("open_date")
 
 
 # Age bands of the open backlog: label and upper bound in hours (exclusive).
@@ -151,36 +150,22 @@ def repeat_contact_customers(clean: DataFrame, window_hours: int = REPEAT_WINDOW
     tickets), times are cut into buckets of ``window_hours``: inside a bucket
     every ticket but the earliest is a repeat, and the earliest is a repeat
     exactly when the previous bucket's latest ticket is close enough. So
-    repeats = tickets - chain starts, from a per-(customer, bucket)
-    aggregate and one equi-join.
+    repeats = tickets - chain starts, from one row per customer and bucket,
+    which stays small for any customer.
     """
-    rows = clean.filter(F.col("customer_id").isNotNull()).select(
-        "customer_id",
-        "created_at",
-        ntz_micros(F.col("created_at")).alias("_t"),
-    )
+    micros = ntz_micros(F.col("created_at"))
     width = window_hours * HOUR_US
-    buckets = rows.groupBy("customer_id", F.floor(F.col("_t") / F.lit(width)).alias("_b")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t")
-    )
-    before = buckets.select(
-        "customer_id", (F.col("_b") + 1).alias("_b"), F.col("_last_t").alias("_prev_last")
-    )
-    starts = buckets.join(before, on=["customer_id", "_b"], how="left").withColumn(
-        "_starts", F.when(F.col("_prev_last").isNull() | (F.col("_first_t") - F.col("_prev_last") > width), 1).otherwise(0)
-    )
-    per_customer = starts.groupBy("customer_id").agg(
-        F.sum("_n").alias("tickets"),
-        (F.sum("_n") - F.sum("_starts")).alias("repeat_tickets"),
-    )
-    first = rows.groupBy("customer_id").agg(F.min("created_at").alias("first_created_at"))
+    buckets = (
+        clean.filter(F.col("customer_id").isNotNull())
+        .select("customer_id", "created_at", micros.alias("_t"))
+        .groupBy("customer_id", F.floor(F.col("_t") / F.lit(width)).alias("_b"))
+        .agg(F.count("*").alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.min("created_at").alias("_created"))
+    )
+    in_order = Window.partitionBy("customer_id").orderBy("_b")
+    chained = F.coalesce(F.col("_first") - F.lag("_last").over(in_order) <= width, F.lit(False))
     return (
-        per_customer.filter(F.col("repeat_tickets") > 0)
-        .join(first, on="customer_id")
-        .select(
-            "customer_id",
-            F.col("tickets").cast("bigint"),
-            F.col("repeat_tickets").cast("bigint"),
-            "first_created_at",
-        )
+        buckets.withColumn("_repeats", F.col("_n") - F.when(chained, 0).otherwise(1))
+        .groupBy("customer_id")
+        .agg(F.sum("_n").alias("tickets"), F.sum("_repeats").alias("repeat_tickets"), F.min("_created").alias("first_created_at"))
+        .filter(F.col("repeat_tickets") > 0)
     )

@@ -17,6 +17,9 @@ from deskmetrics.schemas import TICKET_FIELDS
 
 FEED_KEYS = ["feed_offset", "feed_partition", "event_time"]
 
+# Strings are passed over whole, up to a number that follows a colon outside them.
+BARE_NUMBER = r'((?:\G|^)(?:[^":]|"(?:[^"\\]|\\.)*+"|:(?!\s*[-0-9]))*+:\s*)(-?[0-9][-+.0-9eE]*)'
+
 
 def read_ticket_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read stored feed events (feed_offset, feed_partition, event_time, ticket_key, payload)."""
@@ -38,20 +41,23 @@ def parse_feed_events(events: DataFrame) -> DataFrame:
     """Parse each payload; adds the 14 ticket fields as text and a ``payload_error`` code.
 
     Fields are read with a declared all-text schema, so a JSON string gives
-    its unescaped value and a JSON number its text (``45.0`` stays
-    ``'45.0'``). Absent fields and JSON null give NULL; unknown fields such
+    its unescaped value. Bare numbers are put in quotes first, so that they
+    keep the text as written (``1.10`` stays ``'1.10'``). Absent fields and JSON null give NULL; unknown fields such
     as ``schema_version`` are ignored. ``payload_error`` is ``null_payload``,
     ``malformed_json`` or ``not_an_object`` for unreadable events, NULL
     otherwise.
     """
-    valid = F.try_parse_json(F.col("payload")).isNotNull()
+    # As the only element of an array, text behind the object makes the payload malformed.
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))), "$", "array<variant>")
+    valid = F.coalesce(F.size(elements) == 1, F.lit(False))
+    quoted = F.regexp_replace("payload", BARE_NUMBER, r'$1"$2"')
     is_object = F.col("payload").rlike(r"^[ \t\r\n]*\{")
     error = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
         .when(~valid, F.lit("malformed_json"))
         .when(~is_object, F.lit("not_an_object"))
     )
-    parsed = events.withColumn("payload_error", error).withColumn("_doc", F.from_json("payload", payload_schema()))
+    parsed = events.withColumn("payload_error", error).withColumn("_doc", F.from_json(quoted, payload_schema()))
     return parsed.withColumns({c: F.col("_doc")[c] for c in TICKET_FIELDS}).drop("_doc")
 
 

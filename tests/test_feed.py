@@ -47,3 +47,13 @@ def test_feed_tickets_are_cleaned_like_exports(spark):
     clean = result.clean.collect()
     assert len(clean) == 1 and clean[0]["priority"] == "High" and clean[0]["csat_score"] == 5.0
     assert clean[0]["first_response_minutes"] == 45.0 and clean[0]["overall_sla_met"] == 0
+
+
+def test_numbers_keep_their_text_and_trailing_junk_is_malformed(spark):
+    payloads = ['{"ticket_id":"a: 5","csat_score":1.10,"reopened_count": 1e2 ,"first_response_minutes":-0.50,"x":{"y":[1,2]},"status":"\\"z\\": 7"}', '{"ticket_id":"a"} junk', '{"ticket_id":"a"},{}', '{"ticket_id":"b"}\n']
+    result = ingest_ticket_feed(feed(spark, [(i, 0, T0, "a", p) for i, p in enumerate(payloads)]))
+    events = {r.feed_offset: r for r in result.events.collect()}
+    assert events.keys() == {0, 3}
+    row = events[0]
+    assert (row.ticket_id, row.csat_score, row.reopened_count, row.first_response_minutes, row.status) == ("a: 5", "1.10", "1e2", "-0.50", '"z": 7')
+    assert {r.feed_offset: r.reason for r in result.quarantine.collect()} == {1: "malformed_json", 2: "malformed_json"}
