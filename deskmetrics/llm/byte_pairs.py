@@ -32,11 +32,11 @@ from deskmetrics.llm import tables
 # How texts are split: contractions, letters, digits, other signs, white space.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TOGETHER = 250_000  # words that are handled at once; a longer text stands alone
-REMEMBERED = 500_000  # distinct words that a task remembers beside the common ones before it starts afresh
+REMEMBERED = 300_000  # distinct words that a task remembers beside the common ones before it starts afresh
 LONG = 128  # bytes; the fold looks at every pair for every merge, so longer words are merged with a queue
 GROUPS = 1 << 14  # small maps that the ranks are dealt to, since Spark searches a map entry by entry
-SAMPLE_DOCUMENTS = 10_000  # documents searched for common words, about
-COMMON_WORDS = 200_000  # common words kept
+SAMPLE_DOCUMENTS = 40_000  # documents searched for common words, about
+COMMON_WORDS = 500_000  # common words kept
 
 
 class Ranks:
@@ -181,11 +181,10 @@ def encode_documents(docs: DataFrame, rank_file: str, key: str = "doc_id") -> Da
 
     def gather(batches):
         """Each word as its place among the common words and those met before in the task; new words as they come."""
-        first = {word: i for i, word in enumerate(common.to_pylist())}
-        places = dict(first)
+        places: dict[str, int] = {}
         for part in by_word_count(batches):
-            if restart := len(places) > len(first) + REMEMBERED:
-                places = dict(first)
+            if restart := not places or len(places) > len(common) + REMEMBERED:
+                places = {word: i for i, word in enumerate(common.to_pylist())}
             met = len(places)
             words = part.column("words").flatten().dictionary_encode()
             values = words.dictionary.to_pylist()
