@@ -120,7 +120,9 @@ def start_hourly_volume_stream(
 
 def read_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per hour of broker time: events and distinct non-NULL ticket keys."""
-    deltas = spark.read.parquet(*one_attempt_per_unit(spark, f"{out_dir}/hourly_deltas/batch=*"))
+    batches = one_attempt_per_unit(spark, f"{out_dir}/hourly_deltas/batch=*")
+    nothing = spark.createDataFrame([], "window_start timestamp, ticket_key string, n bigint")
+    deltas = spark.read.parquet(*batches) if batches else nothing
     per_key = deltas.groupBy("window_start", "ticket_key").agg(F.sum("n").alias("n")).filter(F.col("n") > 0)
     return (
         per_key.groupBy("window_start")

@@ -1,5 +1,8 @@
 """Streams over files that arrive in several batches, with a stop and a restart."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics import catalog
@@ -7,6 +10,7 @@ from deskmetrics.plans import reports
 from deskmetrics.plans.cleaning import clean_tickets, rejected_tickets
 from deskmetrics.streaming import feed as stream_feed
 from deskmetrics.streaming import tickets as stream_tickets
+from tests.helpers import raw_rows, targets
 
 
 def rows_of(df):
@@ -63,3 +67,19 @@ def test_feed_hourly_volume_counts_first_deliveries(spark, data_dir, scratch):
         .collect()
     )
     assert got == want
+
+
+def test_outputs_before_the_first_batch(spark, scratch):
+    out = f"{scratch}/nothing"
+    assert [r.value for r in stream_tickets.read_kpi_summary(spark, out).collect()] == [0, 0, 0] + [None] * 5
+    for read in (stream_tickets.read_clean_tickets, stream_tickets.read_weekly_volume, stream_tickets.read_team_performance, stream_tickets.read_open_alerts, stream_feed.read_hourly_volume):
+        assert read(spark, out).count() == 0
+
+
+def test_an_alert_is_withdrawn_only_when_the_ticket_meets_its_target(spark):
+    """Made-up changes: A becomes a breach, B stays one with another time, C is one no more."""
+    late, later, fine = {"first_response_minutes": "40"}, {"first_response_minutes": "50"}, {}
+    versions = [("A", 1, late), ("B", -1, late), ("B", 1, later), ("C", -1, late), ("C", 1, fine)]
+    rows = [clean_tickets(raw_rows(spark, [{"ticket_id": t} | v]), targets(spark)).withColumn("_change", F.lit(c)) for t, c, v in versions]
+    events = stream_tickets.batch_outputs(reduce(DataFrame.union, rows))[stream_tickets.ALERTS].collect()
+    assert sorted((e.ticket_id, e.event, e.response_over_min) for e in events) == [("A", "raised", 10), ("B", "updated", 20), ("C", "withdrawn", 10)]
