@@ -149,6 +149,11 @@ def month_end_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.month_end_restatement(raw_tickets(spark, base_dir), sla_targets(spark, base_dir))
 
 
+def clean_ticket_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the inserts and updates of the clean table, export time by export time."""
+    return _published(spark, "clean_ticket_changes", history.clean_ticket_changes(raw_tickets(spark, base_dir), sla_targets(spark, base_dir)))
+
+
 # Agents --------------------------------------------------------------------
 
 
@@ -210,6 +215,12 @@ weekly_volume_change = _report(trends.weekly_volume_change)
 team_weekly_sla_rank = _report(trends.team_weekly_sla_rank)
 daily_open_backlog = _report(trends.daily_open_backlog)
 repeat_contact_customers = _report(trends.repeat_contact_customers)
+sla_change_drivers = _report(trends.sla_change_drivers)
+
+
+def unresolved_share_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = raw_tickets(spark, base_dir)
+    return trends.unresolved_share_by_age(cleaning.clean_tickets(raw, sla_targets(spark, base_dir)), raw)
 
 
 def dashboard_facts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.numbers import pct, r2
-from deskmetrics.functions.times import ntz_micros
-from deskmetrics.plans.reports import labeled, resolved
+from deskmetrics.functions.times import hours_between, ntz_micros
+from deskmetrics.plans.reports import labeled, resolved, with_report_labels
 from deskmetrics.session import work_root
 
 HOUR_US = 3_600_000_000
@@ -169,3 +169,54 @@ def repeat_contact_customers(clean: DataFrame, window_hours: int = REPEAT_WINDOW
         .agg(F.sum("_n").alias("tickets"), F.sum("_repeats").alias("repeat_tickets"), F.min("_created").alias("first_created_at"))
         .filter(F.col("repeat_tickets") > 0)
     )
+
+
+def unresolved_share_by_age(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per priority and age in hours: the estimated share of tickets that are still unresolved.
+
+    A product-limit estimate: open tickets count as unresolved up to their
+    age at the latest export, and not at all beyond it. One row per age at which a ticket was resolved.
+    """
+    as_of = raw.agg(F.max(F.col("exported_at").cast("timestamp_ntz")).alias("_as_of"))
+    hours = F.when(resolved(), F.col("resolution_hours")).otherwise(hours_between(F.col("created_at"), F.col("_as_of")))
+    ages = (
+        clean.crossJoin(as_of)
+        .select("priority", hours.alias("hours"), resolved().alias("resolved"))
+        .where("hours >= 0")
+        .groupBy("priority", F.floor("hours").alias("age_hours"))
+        .agg(F.count("*").alias("tickets"), F.count_if("resolved").alias("resolved_tickets"))
+    )
+    older = Window.partitionBy("priority").orderBy(F.desc("age_hours"))
+    younger = Window.partitionBy("priority").orderBy("age_hours")
+    at_risk = ages.withColumn("at_risk", F.sum("tickets").over(older)).where("resolved_tickets > 0")
+    share = F.product(1 - F.col("resolved_tickets") / F.col("at_risk")).over(younger)
+    return at_risk.select("priority", "age_hours", "at_risk", "resolved_tickets", share.alias("unresolved_share")).orderBy("priority", "age_hours")
+
+
+def sla_change_drivers(clean: DataFrame) -> DataFrame:
+    """How much each team and category added to a month's change in SLA compliance, in percentage points.
+
+    A group contributes by how far its tickets exceed the previous month's
+    compliance, weighted by its share of tickets, in this month less in the previous one. The
+    contributions of a month add up to its change.
+    """
+    cells = (
+        with_report_labels(clean)
+        .filter(resolved())
+        .groupBy("created_month", "assigned_team", "category")
+        .agg(F.count("*").alias("n"), F.sum("overall_sla_met").alias("met"))
+    )
+    following = F.date_format(F.add_months(F.to_date(F.concat("created_month", F.lit("-01"))), 1), "yyyy-MM")
+    views = F.array(
+        F.struct(F.col("created_month").alias("month"), "n", "met", F.lit(0).cast("long").alias("n_before"), F.lit(0).cast("long").alias("met_before")),
+        F.struct(following.alias("month"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("met"), F.col("n").alias("n_before"), F.col("met").alias("met_before")),
+    )
+    sums = ["n", "met", "n_before", "met_before"]
+    groups = cells.select("assigned_team", "category", F.explode(views).alias("x")).groupBy("x.month", "assigned_team", "category").agg(*[F.sum(f"x.{c}").alias(c) for c in sums])
+    month = Window.partitionBy("month")
+    totals = groups.withColumns({f"all_{c}": F.sum(c).over(month) for c in sums}).where("all_n > 0 and all_n_before > 0")
+    usual = F.col("all_met_before") / F.col("all_n_before")
+    excess = (F.col("met") - usual * F.col("n")) / F.col("all_n") - (F.col("met_before") - usual * F.col("n_before")) / F.col("all_n_before")
+    return totals.select(
+        F.col("month").alias("created_month"), "assigned_team", "category", F.col("n").alias("resolved_tickets"), F.round(100 * excess, 6).alias("contribution")
+    ).orderBy("created_month", "assigned_team", "category")
