@@ -1,6 +1,7 @@
 """Command line: run one job, or the whole pipeline, over a folder of ticket tables.
 
     python -m deskmetrics run-all TABLES_DIR OUT_DIR
+    python -m deskmetrics clean-csv CSV_DIR TARGETS_CSV OUT_DIR
     python -m deskmetrics show JOB TABLES_DIR [--rows N]
     python -m deskmetrics list
 
@@ -13,8 +14,9 @@ import argparse
 import inspect
 
 from deskmetrics import catalog
-from deskmetrics.plans.pipeline import run_all_reports
+from deskmetrics.plans.pipeline import clean_csv_exports, run_all_reports
 from deskmetrics.session import build_session
+from deskmetrics.sources.targets import read_sla_targets
 
 
 def jobs() -> dict:
@@ -35,6 +37,10 @@ def main(argv: list[str] | None = None) -> None:
     run_all = sub.add_parser("run-all", help="clean the exports and write every report")
     run_all.add_argument("tables_dir")
     run_all.add_argument("out_dir")
+    clean_csv = sub.add_parser("clean-csv", help="clean a folder of CSV exports into CSV files")
+    clean_csv.add_argument("csv_dir")
+    clean_csv.add_argument("targets_csv")
+    clean_csv.add_argument("out_dir")
     show = sub.add_parser("show", help="run one job and print its first rows")
     show.add_argument("job")
     show.add_argument("tables_dir")
@@ -50,6 +56,9 @@ def main(argv: list[str] | None = None) -> None:
         raw = catalog.raw_tickets(spark, args.tables_dir)
         targets = catalog.sla_targets(spark, args.tables_dir)
         run_all_reports(spark, raw, targets, args.out_dir).show(truncate=False)
+    elif args.command == "clean-csv":
+        targets = read_sla_targets(spark, args.targets_csv, "csv")
+        clean_csv_exports(spark, args.csv_dir, targets, args.out_dir).show()
     else:
         jobs()[args.job](spark, args.tables_dir).show(args.rows, truncate=False)
 
