@@ -1,10 +1,11 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Lines are compared by their sets of five-byte shingles. One hash of each
-shingle is dealt into bins whose minima form the line's signature; lines that
-agree in a band of bins are compared by their exact Jaccard similarity.
-Connected lines form a component, of which the first line of the smallest
-document stays. Equal lines count as one until then.
+shingle is dealt into bins whose minima form the line's signature. Lines that
+agree in a band of bins, and roughly in a bit of every bin, are compared by
+their exact Jaccard similarity. Only lines found similar are linked; linked
+lines form a component, of which the first line of the smallest document
+stays. Equal lines count as one until then.
 """
 
 from __future__ import annotations
@@ -17,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.llm import tables, words
-from deskmetrics.llm.components import connected_components, join_labels
+from deskmetrics.llm.components import connected_components
 
 SHINGLE = 5  # bytes
 ROWS, BANDS = 5, 12  # two lines of similarity s share a band with probability 1 - (1 - s**ROWS) ** BANDS
 BINS = ROWS * BANDS
-LARGEST = 50_000  # lines of a candidate group that one task compares; larger groups are dealt out by band
-SMALL = 30  # lines of a candidate group that are compared without looking at bands
+MOST_APART = 18  # differing bits of two sketches, of BINS, up to which lines are compared; at a similarity of 0.8 about 6 differ
 CACHED_BYTES = 1 << 16
 EMPTY = np.uint32(0xFFFFFFFF)
 
@@ -57,16 +57,16 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both)
 
 
-def band_keys(lines: list[bytes]) -> np.ndarray:
-    """A key for each line and band; equal keys mean equal bins."""
+def signatures(lines: list[bytes]) -> np.ndarray:
+    """The least hash in each bin, a row for each line."""
     ends = np.cumsum([len(line) for line in lines])
     # A few lines at a time, so that their hashes fit the processor's cache.
     cuts = np.searchsorted(ends, np.arange(CACHED_BYTES, ends[-1], CACHED_BYTES)) if len(lines) else []
     edges = np.unique([0, *cuts, len(lines)])
-    return np.concatenate([np.zeros((0, BANDS), dtype=np.uint64), *[_band_keys(lines[a:b]) for a, b in zip(edges, edges[1:])]])
+    return np.concatenate([np.zeros((0, BINS), dtype=np.uint32), *[_signatures(lines[a:b]) for a, b in zip(edges, edges[1:])]])
 
 
-def _band_keys(lines: list[bytes]) -> np.ndarray:
+def _signatures(lines: list[bytes]) -> np.ndarray:
     padded = [line.ljust(SHINGLE, b"\0") for line in lines]
     data = np.frombuffer(b"".join(padded), dtype=np.uint8)
     sizes = np.array([len(line) for line in padded])
@@ -81,47 +81,47 @@ def _band_keys(lines: list[bytes]) -> np.ndarray:
     for probe in PROBES:
         filled[gaps] = signature[gaps - gaps % BINS + probe[gaps % BINS]]
         gaps = gaps[filled[gaps] == EMPTY]
-    signature = filled.reshape(-1, BINS)
-    keys = np.zeros((len(lines), BANDS), dtype=np.uint64)
+    return filled.reshape(-1, BINS)
+
+
+def band_keys(signature: np.ndarray) -> np.ndarray:
+    """A key for each line and band; equal keys mean equal bins."""
+    keys = np.zeros((len(signature), BANDS), dtype=np.uint64)
     for i in range(ROWS):
         keys = _mixed(keys + signature[:, i * BANDS : (i + 1) * BANDS] + np.arange(1, BANDS + 1, dtype=np.uint64))
     return keys
 
 
-def star_links(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct links from the nodes of each key to the key's smallest node."""
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """One bit of each bin. Two lines differ in about half the bits of the bins in which they differ."""
+    return ((signature >> np.uint32(7)) & np.uint32(1)).astype(np.uint64) @ (np.uint64(1) << np.arange(BINS, dtype=np.uint64))
+
+
+def likely_groups(keys: np.ndarray, nodes: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of nodes that share a key, without those whose sketch is far from all others of the key.
+
+    Returns a group number and a node for each member. Equal groups of several
+    keys get the same number.
+    """
     order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    head = np.ones(len(keys), dtype=bool)
-    head[1:] = keys[1:] != keys[:-1]
-    center = nodes[head][np.cumsum(head) - 1] if len(keys) else nodes
-    apart = nodes != center
-    a, b = nodes[apart], center[apart]
-    order = np.lexsort((a, b))
-    a, b = a[order], b[order]
-    new = np.ones(len(a), dtype=bool)
-    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    return a[new], b[new]
-
-
-def compare_by_band(lines: list[bytes], least: float) -> list[tuple[int, int]]:
-    """Links between similar lines; in a group of more than ``SMALL``, only between those that share a band."""
-    sets = [shingle_set(line) for line in lines]
-    if len(lines) <= SMALL:
-        return compare_group(sets, least)
-    keys = band_keys(lines)
-    order = np.argsort(keys.ravel(), kind="stable")
-    sorted_keys, line = keys.ravel()[order], order // keys.shape[1]
-    links, labels = [], np.arange(len(lines))
-    for members in np.split(line, np.flatnonzero(sorted_keys[1:] != sorted_keys[:-1]) + 1):
-        if len(members) > 1 and (labels[members] != labels[members[0]]).any():
-            members = np.unique(members)
-            found = np.array(compare_group([sets[i] for i in members], least), dtype=np.int64).reshape(-1, 2)
-            if len(found):
-                a, b = members[found[:, 0]], members[found[:, 1]]
-                links += zip(a.tolist(), b.tolist())
-                labels = join_labels(labels, a, b)
-    return links
+    keys, nodes, sketch = keys[order], nodes[order], sketch[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+    keys, nodes, sketch = keys[new], nodes[new], sketch[new]
+    likely = np.zeros(len(keys), dtype=bool)
+    left, step = np.arange(len(keys)), 1
+    while len(left):
+        left = left[left + step < len(keys)]
+        left = left[keys[left] == keys[left + step]]
+        open_ = left[~(likely[left] & likely[left + step])]
+        near = open_[np.bitwise_count(sketch[open_] ^ sketch[open_ + step]) <= MOST_APART]
+        likely[near] = likely[near + step] = True
+        step += 1
+    keys, nodes = keys[likely], nodes[likely]
+    if not len(keys):
+        return keys, nodes
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return np.repeat(np.add.reduceat(_mixed(nodes), first), np.diff(np.append(first, len(keys)))), nodes
 
 
 def compare_group(sets: list[np.ndarray], least: float) -> list[tuple[int, int]]:
@@ -164,35 +164,36 @@ def _distinct_lines(batch: pa.RecordBatch) -> list[bytes]:
     return words.lines_with_words(batch.column("text")).values.cast(pa.binary()).to_pylist()
 
 
-def candidate_groups(docs: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of the hashes of lines that shared bands connect."""
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns.values()], names=list(columns))
 
-    def batch(a, b, names):
-        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (a, b)], names=names)
+
+def candidate_groups(docs: DataFrame) -> DataFrame:
+    """``group`` and ``node``, the hash of a line, for groups of lines that are worth comparing."""
 
     def bands(batches):
         for part in words.slices(batches):
             lines = _distinct_lines(part)
             if lines:
-                yield batch(band_keys(lines).ravel(), np.repeat(_line_hashes(lines), BANDS), ["key", "node"])
+                signature = signatures(lines)
+                yield _batch(key=band_keys(signature).ravel(), node=np.repeat(_line_hashes(lines), BANDS), sketch=np.repeat(sketches(signature), BANDS))
 
-    def links(batches):
-        parts = [[b.column(i).to_numpy().view(np.uint64) for i in range(2)] for b in batches]
+    def groups(batches):
+        parts = [[b.column(i).to_numpy().view(np.uint64) for i in range(3)] for b in batches]
         if parts:
-            yield batch(*star_links(*map(np.concatenate, zip(*parts))), ["a", "b"])
+            group, node = likely_groups(*map(np.concatenate, zip(*parts)))
+            yield _batch(group=group, node=node)
 
-    keyed = tables.map_arrow(docs.select("text"), bands, "key long, node long").repartition("key")
-    return connected_components(tables.map_arrow(keyed, links, "a long, b long"))
+    keyed = tables.map_arrow(docs.select("text"), bands, "key long, node long, sketch long").repartition("key")
+    return tables.map_arrow(keyed, groups, "group long, node long").distinct()
 
 
 def similar_lines(docs: DataFrame, least: float) -> DataFrame:
     """Links ``a`` and ``b`` between the hashes of lines with a Jaccard similarity of at least ``least``.
 
-    Each candidate group is compared in one task, from one copy of each line.
-    The lines of a group of more than ``LARGEST`` go to a task for each of
-    their bands instead.
+    A line's text goes to the tasks of its candidate groups only, so lines
+    without a likely partner are never shuffled.
     """
-    largest = LARGEST
     groups = tables.saved(candidate_groups(docs), "line-candidates")
     possible = tables.Sieve(groups, "node")
 
@@ -202,29 +203,16 @@ def similar_lines(docs: DataFrame, least: float) -> DataFrame:
             batch = pa.RecordBatch.from_arrays([pa.array(_line_hashes(lines).view(np.int64)), pa.array(lines, pa.binary())], names=["node", "line"])
             yield possible.keep(batch, "node")
 
-    def deal(batches):
-        for part in batches:
-            lines = part.column("line").to_pylist()
-            large = part.column("size").to_numpy() > largest
-            copies = np.where(large, BANDS, 1)
-            row = np.repeat(np.arange(len(lines)), copies)
-            task = part.column("component").to_numpy()[row]
-            task[large[row]] = band_keys([lines[i] for i in np.flatnonzero(large)]).view(np.int64).ravel()
-            rows = part.select(["node", "line"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(task), *rows.columns], names=["task", "node", "line"])
-
     def compare(batches):
-        for group in tables.grouped(batches, "task"):
-            node, lines = group.column("node").to_numpy(), group.column("line").to_pylist()
-            if len(lines) > 1:
-                links = np.array(compare_by_band(lines, least), dtype=np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(node[links[:, 0]]), pa.array(node[links[:, 1]])], names=["a", "b"])
-
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    members = groups.join(sizes, "component")
+        for group in tables.grouped(batches, "group"):
+            node = group.column("node").to_numpy()
+            if len(node) > 1:
+                links = np.array(compare_group([shingle_set(line) for line in group.column("line").to_pylist()], least), dtype=np.int64).reshape(-1, 2)
+                yield _batch(a=node[links[:, 0]], b=node[links[:, 1]])
+
     lines = tables.map_arrow(docs.select("text"), texts, "node long, line binary").dropDuplicates(["node"])
-    dealt = tables.map_arrow(lines.join(members, "node").select("node", "line", "component", "size"), deal, "task long, node long, line binary")
-    return tables.map_arrow(dealt.repartition("task").sortWithinPartitions("task"), compare, "a long, b long")
+    dealt = lines.join(groups, "node").select("group", "node", "line").repartition("group").sortWithinPartitions("group")
+    return tables.map_arrow(dealt, compare, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:

@@ -53,7 +53,7 @@ def test_bands_find_nearly_all_similar_lines():
     rng = random.Random(1)
     pairs = [(line, changed(rng, line, 2)) for line in (sentence(rng, 25) for _ in range(400))]
     close = [(a.encode(), b.encode()) for a, b in pairs if 0.8 <= lines.similarity(lines.shingle_set(a.encode()), lines.shingle_set(b.encode())) < 0.9]
-    keys = lines.band_keys([x for pair in close for x in pair])
+    keys = lines.band_keys(lines.signatures([x for pair in close for x in pair]))
     shared = (keys[::2] == keys[1::2]).any(axis=1)
     assert len(close) > 100 and shared.mean() > 0.99
 
@@ -67,22 +67,49 @@ def test_bands_find_similar_lines_of_any_length():
             start = (size - same) // 2
             pairs.append((text[: start + same + lines.SHINGLE - 1].encode(), text[start:].encode()))
         close = [pair for pair in pairs if lines.similarity(*map(lines.shingle_set, pair)) >= 0.8]
-        keys = lines.band_keys([x for pair in close for x in pair])
+        keys = lines.band_keys(lines.signatures([x for pair in close for x in pair]))
         assert len(close) > 1900 and (keys[::2] == keys[1::2]).any(axis=1).mean() > 0.98, size
 
 
-def test_large_groups_are_dealt_out_by_band(spark, monkeypatch):
-    monkeypatch.setattr(lines, "LARGEST", 4)
+def test_near_copies_of_one_line(spark):
     rng = random.Random(6)
     base = sentence(rng)
-    texts = dict(enumerate([changed(rng, base, 1) for _ in range(30)] + [sentence(rng)]))
+    texts = dict(enumerate([changed(rng, base, 1) for _ in range(60)] + [sentence(rng)]))
     rows = by_id(lines.remove_repeated_lines(documents(spark, texts)))
     assert {i: row.text for i, row in rows.items()} == brute(texts)
 
 
-def test_nodes_of_a_key_are_linked_to_the_smallest():
-    keys, nodes = np.array([4, 4, 8, 4, 9, 9], dtype=np.uint64), np.array([3, 2, 3, 3, 2, 3], dtype=np.uint64)
-    assert [x.tolist() for x in lines.star_links(keys, nodes)] == [[3], [2]]
+def test_sketches_keep_similar_lines_of_any_length():
+    rng = random.Random(3)
+    for size in (10, 20, 40, 100, 200):  # distinct shingles of both lines together
+        same, pairs = size * 4 // 5, []
+        for _ in range(2000):
+            text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size + lines.SHINGLE - 1))
+            start = (size - same) // 2
+            pairs += [text[: start + same + lines.SHINGLE - 1].encode(), text[start:].encode()]
+        bits = lines.sketches(lines.signatures(pairs))
+        assert (np.bitwise_count(bits[::2] ^ bits[1::2]) <= lines.MOST_APART).mean() > 0.998, size
+
+
+def test_chain_of_half_equal_lines_stays(spark):
+    """Each line shares half its words with the next; here they also share a band by chance."""
+    rng = random.Random(8)
+    parts = [sentence(rng, 10) for _ in range(42)]
+    chain = [" ".join(parts[i : i + 2]) for i in range(0, 40)]
+    signature = lines.signatures([x.encode() for x in [*chain, chain[0] + " x"]])
+    nodes = np.arange(41, dtype=np.uint64)
+    group, members = lines.likely_groups(np.zeros(41, dtype=np.uint64), nodes, lines.sketches(signature))
+    assert {0, 40} <= set(members.tolist()) and len(set(group.tolist())) == 1
+    texts = dict(enumerate(chain))
+    assert {i: row.text for i, row in by_id(lines.remove_repeated_lines(documents(spark, texts))).items()} == texts
+
+
+def test_equal_groups_of_several_keys_are_one():
+    keys = np.array([4, 4, 8, 4, 8, 9, 5, 5], dtype=np.uint64)
+    nodes = np.array([3, 2, 3, 3, 2, 3, 7, 6], dtype=np.uint64)
+    far = np.where(nodes == 7, np.uint64((1 << 60) - 1), np.uint64(0))
+    group, members = lines.likely_groups(keys, nodes, far)
+    assert members.tolist() == [2, 3, 2, 3] and len(set(group.tolist())) == 1
 
 
 def test_group_is_connected_as_by_all_pairs():
