@@ -49,7 +49,8 @@ def shingles(data: np.ndarray) -> np.ndarray:
 
 def shingle_set(line: bytes) -> np.ndarray:
     data = np.frombuffer(line.ljust(SHINGLE, b"\0"), dtype=np.uint8)
-    return np.unique(shingles(data))
+    found = np.sort(shingles(data))  # several times faster than np.unique on a line's few shingles
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -100,8 +101,8 @@ def sketches(signature: np.ndarray) -> np.ndarray:
 def likely_groups(keys: np.ndarray, nodes: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Groups of nodes that share a key, without those whose sketch is far from all others of the key.
 
-    Returns a group number and a node for each member. Equal groups of several
-    keys get the same number.
+    Returns a group and a node for each member. A group is named by its
+    smallest node, so groups of several keys that have it in common are one.
     """
     order = np.lexsort((nodes, keys))
     keys, nodes, sketch = keys[order], nodes[order], sketch[order]
@@ -118,10 +119,9 @@ def likely_groups(keys: np.ndarray, nodes: np.ndarray, sketch: np.ndarray) -> tu
         likely[near] = likely[near + step] = True
         step += 1
     keys, nodes = keys[likely], nodes[likely]
-    if not len(keys):
-        return keys, nodes
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return np.repeat(np.add.reduceat(_mixed(nodes), first), np.diff(np.append(first, len(keys)))), nodes
+    first = np.ones(len(keys), dtype=bool)
+    first[1:] = keys[1:] != keys[:-1]
+    return nodes[first][np.cumsum(first) - 1] if len(keys) else nodes, nodes
 
 
 def compare_group(sets: list[np.ndarray], least: float) -> list[tuple[int, int]]:

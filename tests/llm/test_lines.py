@@ -104,12 +104,12 @@ def test_chain_of_half_equal_lines_stays(spark):
     assert {i: row.text for i, row in by_id(lines.remove_repeated_lines(documents(spark, texts))).items()} == texts
 
 
-def test_equal_groups_of_several_keys_are_one():
+def test_groups_with_the_same_smallest_node_are_one():
     keys = np.array([4, 4, 8, 4, 8, 9, 5, 5], dtype=np.uint64)
     nodes = np.array([3, 2, 3, 3, 2, 3, 7, 6], dtype=np.uint64)
     far = np.where(nodes == 7, np.uint64((1 << 60) - 1), np.uint64(0))
     group, members = lines.likely_groups(keys, nodes, far)
-    assert members.tolist() == [2, 3, 2, 3] and len(set(group.tolist())) == 1
+    assert members.tolist() == [2, 3, 2, 3] and group.tolist() == [2, 2, 2, 2]
 
 
 def test_group_is_connected_as_by_all_pairs():
