@@ -1,13 +1,14 @@
-"""SentencePiece encoding by best total piece score, and decoding.
+"""SentencePiece encoding by best paths through each word, and decoding.
 
-A text is cut into the pieces whose scores add up to the most, the rule of
-the library's unigram models, for any model file. Ties go to the longer last piece.
-Characters without a piece become byte tokens.
+With a unigram model, a text is cut into the pieces whose scores add up to the
+most, and ties go to the longer last piece. Characters without a piece become
+byte tokens.
 
-A model trained by merges scores its pieces by rank only. Ranks are read as
-frequencies by the Zipf-Mandelbrot law. The library replays the merges of
-such a model instead, so its token numbers can differ, mostly in rare words;
-both decode to the same text.
+A model trained by merges scores its pieces by rank only, and its tokens are
+those that repeated merging leaves. Merging leaves a row of pieces exactly if
+it leaves every two neighbours of the row apart. So the best path may only
+step between such neighbours, and just one path does. Which pieces stay apart
+is asked of the library once for each pair and remembered.
 
 A task looks at a few megabytes of text at a time. Equal words are encoded
 once, and words of equal length advance together, character by character, in
@@ -29,7 +30,8 @@ from deskmetrics.llm import tables, words
 MARK = "▁"  # stands for a space inside pieces
 UNKNOWN_PENALTY = 10.0  # how far an unknown character scores below the worst piece
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
-RANK_OFFSET = 100  # a piece of rank r has a frequency in proportion to 1 / (r + RANK_OFFSET)
+PAIR_BITS = 21
+APART = "\ue000"  # a private character, which is in no piece, so nothing merges with it
 FILTER_BITS = 22
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -64,10 +66,29 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
-def piece_scores(scores: np.ndarray) -> np.ndarray:
-    """Log probabilities up to a constant: the model's own scores, or what its ranks say."""
-    by_rank = (scores <= 0).all() and (scores == np.round(scores)).all()
-    return -np.log(RANK_OFFSET - scores) if by_rank else scores
+class Neighbours:
+    """Tells which pieces merging leaves side by side. Remembers a bounded number of answers."""
+
+    def __init__(self, processor: sentencepiece.SentencePieceProcessor, names: list[str]):
+        self.processor, self.names = processor, ["", *names]
+        self.skipped = len(processor.encode(APART))
+        self.pairs = np.full(1 << PAIR_BITS, -1)
+        self.answers = np.zeros(1 << PAIR_BITS, dtype=bool)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each left piece can come before the right one; a negative number stands for no piece."""
+        pair = np.maximum(left + 1, 0) * len(self.names) + right
+        slot = (pair.astype(np.uint64) * np.uint64(MULTIPLIER)) >> np.uint64(64 - PAIR_BITS)
+        answers, new = self.answers[slot], self.pairs[slot] != pair
+        if new.any():
+            asked, first, which = np.unique(pair[new], return_index=True, return_inverse=True)
+            sides = list(zip(*(x.tolist() for x in np.divmod(asked, len(self.names)))))
+            found = self.processor.encode([APART + self.names[a] + self.names[b + 1] for a, b in sides], num_threads=1)
+            apart = np.array([tokens[self.skipped :] == ([a - 1, b] if a else [b]) for tokens, (a, b) in zip(found, sides)])
+            answers[new] = apart[which]
+            slot = slot[new][first]
+            self.pairs[slot], self.answers[slot] = asked, apart
+        return answers
 
 
 class Encoder:
@@ -84,7 +105,9 @@ class Encoder:
         self.keys, self.ids = keys[order], np.array(usable, dtype=np.int64)[order]
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces of the model share a hash")
-        self.scores = piece_scores(np.array([p.get_score(int(i)) for i in self.ids]))
+        self.scores = np.array([p.get_score(int(i)) for i in self.ids])
+        by_rank = (self.scores <= 0).all() and (self.scores == np.round(self.scores)).all()
+        self.neighbours = Neighbours(p, self.names) if by_rank else None
         self.possible = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.possible[self.keys >> np.uint64(64 - FILTER_BITS)] = True
         self.unknown_score = self.scores.min() - UNKNOWN_PENALTY
@@ -123,6 +146,10 @@ class Encoder:
             alone = ids[:, -1] < 0
             scores[alone, -1] = self.unknown_score
             ids[alone, -1] = -1 - (starts[alone] + end - 1)
+            if self.neighbours:
+                word, option = np.nonzero(ids >= 0)
+                apart = self.neighbours(np.where(begin[option] > 0, token[word, begin[option]], -1), ids[word, option])
+                scores[word, option] = np.where(apart, 0.0, -np.inf)
             total = score[:, begin] + scores
             best = total.argmax(axis=1)
             score[:, end], back[:, end], token[:, end] = total[every, best], begin[best], ids[every, best]
