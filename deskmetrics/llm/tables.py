@@ -56,22 +56,32 @@ def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 class Sieve:
     """Tells which rows cannot match a column of whole numbers, so that they need not be shuffled.
 
-    Holds one bit for each of ``SLOTS`` remainders, whatever the size of the
-    column: with more values it lets more rows through, but never stops a
-    matching one. A join still has to follow.
+    Holds one bit for each remainder of the values. There are at least 16
+    remainders for each value, up to ``MOST_SLOTS``: with still more values it
+    lets more rows through, but never stops a matching one. A join still has
+    to follow.
     """
 
-    SLOTS = 1 << 22
+    SLOTS, MOST_SLOTS = 1 << 22, 1 << 26
+    BITMAP = 1 << 15  # bits in a value of bitmap_construct_agg
 
     def __init__(self, frame: DataFrame, column: str):
-        slots = frame.select(F.pmod(F.col(column), F.lit(self.SLOTS)).cast("int").alias("slot")).where("slot is not null").distinct()
-        bits = np.zeros(self.SLOTS, dtype=bool)
-        bits[slots.toPandas()["slot"].to_numpy()] = True
-        self.bits = np.packbits(bits)
+        self.slots = min(self.MOST_SLOTS, max(self.SLOTS, 1 << (16 * frame.count()).bit_length()))
+        bits = np.zeros((self.slots // self.BITMAP, self.BITMAP // 8), dtype=np.uint8)
+        for row in self.bitmaps(frame, column, self.slots).collect():
+            bits[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+        self.bits = bits.ravel()
+
+    @classmethod
+    def bitmaps(cls, frame: DataFrame, column: str, slots: int) -> DataFrame:
+        """The remainders that occur, as one bitmap for each ``BITMAP`` of them, however many rows there are."""
+        slot = F.pmod(F.col(column).cast("long"), F.lit(slots))
+        found = frame.select(slot.alias("slot")).where("slot is not null")
+        return found.groupBy(F.floor(F.col("slot") / cls.BITMAP).alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % cls.BITMAP).alias("bits"))
 
     def _passes(self, values: pa.Array) -> np.ndarray:
-        slot = values.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) % self.SLOTS
-        hit = (self.bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1
+        slot = values.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) % self.slots
+        hit = (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1
         return hit.astype(bool) & values.is_valid().to_numpy(zero_copy_only=False)
 
     def keep(self, batch: pa.RecordBatch, column: str) -> pa.RecordBatch:
