@@ -1,31 +1,25 @@
 """Streaming over the message feed: clean feed tickets and hourly event volume.
 
 Feed files arrive under a landing folder in offset order. The clean table
-uses the same keep-latest state as the exports, with the feed offset as
+keeps the latest versions as for the exports, with the feed offset as
 input order; a redelivered event is an exact copy of its first delivery, so
-the state counts it once. Redeliveries are also dropped across batches for
+it counts once. Redeliveries are also dropped across batches for
 the unreadable-payload quarantine and for the hourly counts, where the first
 (lowest-offset) delivery decides an event's hour.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deskmetrics.plans.feed_cleaning import feed_raw_rows
 from deskmetrics.schemas import FEED_SCHEMA
-from deskmetrics.session import ship_package, state_partitions
+from deskmetrics.session import state_partitions
 from deskmetrics.sources.attempts import one_attempt_per_unit, write_once
 from deskmetrics.sources.feed import parse_feed_events
 from deskmetrics.streaming.tickets import TicketStream, start_ticket_stream
 
-DELIVERY_SCHEMA = "_change int, window_start timestamp, ticket_key string"
-
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed events arriving as Parquet files under ``source`` (a folder or a glob)."""
@@ -71,41 +65,16 @@ def start_feed_ticket_stream(
     return tickets, unreadable
 
 
-def first_delivery_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the lowest-offset delivery of one (ticket_key, payload); emit -1/+1 when it changes."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.loc[rows["feed_offset"].idxmin()]
-    if state.exists:
-        offset, hour_us = state.get
-        if offset <= int(first["feed_offset"]):
-            return
-        old = pd.DataFrame(
-            {"_change": [-1], "window_start": pd.to_datetime([hour_us], unit="us"), "ticket_key": [key[0]]}
-        )
-        yield old
-    hour = pd.Timestamp(first["window_start"])
-    state.update((int(first["feed_offset"]), int(hour.value // 1000)))
-    yield pd.DataFrame({"_change": [1], "window_start": [hour], "ticket_key": [key[0]]})
-
-
 def start_hourly_volume_stream(
     events: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ):
-    """Start the hourly feed volume query: per-batch signed (hour, ticket_key) counts."""
-    keyed = events.select(
-        "feed_offset",
-        "ticket_key",
-        "payload",
-        F.date_trunc("hour", F.col("event_time")).alias("window_start"),
-    )
-    ship_package(events.sparkSession)
-    deliveries = keyed.groupBy("ticket_key", "payload").applyInPandasWithState(
-        first_delivery_state, DELIVERY_SCHEMA, "offset long, hour_us long", "update", GroupStateTimeout.NoTimeout
-    )
+    """Start the hourly feed volume query: per batch, the events whose first delivery is new or now an earlier one."""
+    event = F.sha2(F.to_json(F.struct("ticket_key", "payload")), 256).alias("event")
+    delivery = F.struct("feed_offset", F.date_trunc("hour", F.col("event_time")).alias("window_start"), "ticket_key")
+    deliveries = events.groupBy(event).agg(F.min(delivery).alias("first")).select("event", "first.*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("window_start", "ticket_key").agg(F.sum("_change").alias("n"))
-        write_once(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/hourly_deltas/batch={batch_id}")
+        write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/first_deliveries/batch={batch_id}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     with state_partitions(events.sparkSession):
@@ -120,10 +89,11 @@ def start_hourly_volume_stream(
 
 def read_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per hour of broker time: events and distinct non-NULL ticket keys."""
-    batches = one_attempt_per_unit(spark, f"{out_dir}/hourly_deltas/batch=*")
-    nothing = spark.createDataFrame([], "window_start timestamp, ticket_key string, n bigint")
-    deltas = spark.read.parquet(*batches) if batches else nothing
-    per_key = deltas.groupBy("window_start", "ticket_key").agg(F.sum("n").alias("n")).filter(F.col("n") > 0)
+    batches = one_attempt_per_unit(spark, f"{out_dir}/first_deliveries/batch=*")
+    nothing = spark.createDataFrame([], "event string, feed_offset bigint, window_start timestamp, ticket_key string")
+    deliveries = spark.read.parquet(*batches) if batches else nothing
+    firsts = deliveries.groupBy("event").agg(F.min(F.struct("feed_offset", "window_start", "ticket_key")).alias("first")).select("first.*")
+    per_key = firsts.groupBy("window_start", "ticket_key").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_key.groupBy("window_start")
         .agg(F.sum("n").cast("bigint").alias("events"), F.count("ticket_key").cast("bigint").alias("tickets"))

@@ -1,109 +1,65 @@
-"""The keep-latest state of each ticket, as a grouped pandas state function.
+"""The versions of each ticket that a stream keeps between micro-batches, as files beside its checkpoint.
 
 The winner of a ticket is the valid version with the greatest updated_at
 (NULL greatest); on a tie, the version whose first copy came later in input
 order. Exact copies share a content key, and a content's position is that
-of its earliest copy. The state keeps every distinct version tied at the
-current greatest updated_at (usually one), so the outcome does not depend on
-how lines are split into micro-batches or in what order batches hold them.
+of its earliest copy. Every distinct version tied at the current greatest
+updated_at (usually one) is kept, so the outcome does not depend on how lines
+are split into micro-batches or in what order batches hold them.
 
-Times cross the Python boundary as microseconds since 1970-01-01 (no zone),
-which keeps the per-ticket work to plain Python values.
+A micro-batch writes the versions of the tickets it touches; every
+``SNAPSHOT_EVERY``-th writes those of all tickets, so that reading never goes
+back further.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
-
-from deskmetrics.functions.times import ntz_micros
-
-# Version fields carried through the state, in output order.
-VERSION_FIELDS = [
-    "ticket_id",
-    "created_at",
-    "resolved_at",
-    "updated_at",
-    "customer_id",
-    "channel",
-    "priority",
-    "category",
-    "assigned_team",
-    "status",
-    "first_response_minutes",
-    "csat_score",
-    "reopened_count",
-    "source_system",
-    "first_response_target_min",
-    "resolution_target_hours",
-]
-TIME_FIELDS = ["created_at", "resolved_at", "updated_at"]
-
-STATE_SCHEMA = "best string, versions string"
-
-CHANGE_SCHEMA = (
-    "_change int, ticket_id string, created_at double, resolved_at double, updated_at double, "
-    "customer_id string, channel string, priority string, category string, assigned_team string, "
-    "status string, first_response_minutes double, csat_score double, reopened_count double, "
-    "source_system string, first_response_target_min int, resolution_target_hours int"
-)
-_OUTPUT_COLUMNS = ["_change"] + VERSION_FIELDS
-
 
-def to_state_input(df: DataFrame) -> DataFrame:
-    """Times as microseconds, ready for :func:`keep_latest_state`."""
-    return df.withColumns({c: ntz_micros(F.col(c)) for c in TIME_FIELDS})
+from deskmetrics.schemas import TICKET_FIELDS
+from deskmetrics.sources.attempts import one_attempt_per_unit, write_once
 
+VERSION_COLUMNS = [*TICKET_FIELDS, "first_response_target_min", "resolution_target_hours", "_ukey", "_pos", "_content"]
+SNAPSHOT_EVERY = 10
 
-def _from_micros(c: str) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    seconds = (F.col(c) / F.lit(1_000_000.0)).cast("decimal(20,6)")
-    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
-
-def from_state_output(df: DataFrame) -> DataFrame:
-    """Turn the microsecond times of the state output back into ``timestamp_ntz``."""
-    return df.withColumns({c: _from_micros(c) for c in TIME_FIELDS})
-
-
-def _clean(value):
-    if value is None:
+def kept_versions(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """What the micro-batches before ``batch_id`` wrote, from the last snapshot on; None for the first."""
+    if batch_id == 0:
         return None
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def keep_latest_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a batch of valid versions of one ticket into its state; emit -1/+1 when the winner changes."""
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    best, versions = None, {}
-    if state.exists:
-        best_content, stored = state.get
-        versions = {v["_content"]: v for v in json.loads(stored)}
-        best = versions.get(best_content)
-    names = list(rows.columns)
-    columns = [rows[c].tolist() for c in names]
-    for values in zip(*columns):
-        version = {k: _clean(v) for k, v in zip(names, values)}
-        seen = versions.get(version["_content"])
-        if seen is None or version["_pos"] < seen["_pos"]:
-            versions[version["_content"]] = version
-    top_u = max(v["_ukey"] for v in versions.values())
-    tied = [v for v in versions.values() if v["_ukey"] == top_u]
-    winner = max(tied, key=lambda v: v["_pos"])
-    state.update((winner["_content"], json.dumps(tied)))
-    if best is not None and best["_content"] == winner["_content"]:
-        return
-    out = [] if best is None else [dict(best, _change=-1)]
-    out.append(dict(winner, _change=1))
-    yield pd.DataFrame({c: [v.get(c) for v in out] for c in _OUTPUT_COLUMNS})
+    wanted = range((batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, batch_id)
+    found = {int(path.split("/batch=")[-1].split("/")[0]): path for path in one_attempt_per_unit(spark, f"{folder}/batch=*")}
+    if missing := [i for i in wanted if i not in found]:
+        raise ValueError(f"the ticket versions of micro-batch {missing[0]} are missing below {folder}")
+    return spark.read.parquet(*[found[i] for i in wanted])
+
+
+def merge_versions(new: DataFrame, kept: DataFrame | None) -> DataFrame:
+    """Each ticket's versions after ``new`` ones arrive.
+
+    ``_is`` marks the winner and ``_was`` the one before, ``_tied`` the
+    versions that later ones compete with.
+    """
+    rows = new.select(*VERSION_COLUMNS, F.lit(False).alias("_was"), F.lit(None).cast("bigint").alias("_batch"))
+    ticket = Window.partitionBy("ticket_id")
+    if kept is not None:
+        rows = rows.unionByName(kept.select(*VERSION_COLUMNS, F.col("_is").alias("_was"), "_batch", "_tied").where("_tied").drop("_tied"))
+        rows = rows.withColumn("_last", F.max("_batch").over(ticket)).where("_batch is null or _batch = _last")
+    content = Window.partitionBy("ticket_id", "_content")
+    firsts = (
+        rows.withColumns({"_was": F.max("_was").over(content), "_copy": F.row_number().over(content.orderBy("_pos"))})
+        .where("_copy = 1")
+        .withColumns({"_tied": F.col("_ukey") == F.max("_ukey").over(ticket), "_rank": F.row_number().over(ticket.orderBy(F.desc("_ukey"), F.desc("_pos")))})
+    )
+    return firsts.where("_tied or _was").select(*VERSION_COLUMNS, "_was", (F.col("_rank") == 1).alias("_is"), "_tied")
+
+
+def write_versions(new: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Merge a micro-batch of valid versions into those kept in ``folder``; returns what was written for it."""
+    spark = new.sparkSession
+    kept = kept_versions(spark, folder, batch_id)
+    if kept is not None and batch_id % SNAPSHOT_EVERY:
+        kept = kept.join(new.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    merged = merge_versions(new, kept).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+    return spark.read.parquet(write_once(merged, f"{folder}/batch={batch_id}"))

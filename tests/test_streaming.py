@@ -9,6 +9,7 @@ from deskmetrics import catalog
 from deskmetrics.plans import reports
 from deskmetrics.plans.cleaning import clean_tickets, rejected_tickets
 from deskmetrics.streaming import feed as stream_feed
+from deskmetrics.streaming import state
 from deskmetrics.streaming import tickets as stream_tickets
 from tests.helpers import raw_rows, targets
 
@@ -83,3 +84,20 @@ def test_an_alert_is_withdrawn_only_when_the_ticket_meets_its_target(spark):
     rows = [clean_tickets(raw_rows(spark, [{"ticket_id": t} | v]), targets(spark)).withColumn("_change", F.lit(c)) for t, c, v in versions]
     events = stream_tickets.batch_outputs(reduce(DataFrame.union, rows))[stream_tickets.ALERTS].collect()
     assert sorted((e.ticket_id, e.event, e.response_over_min) for e in events) == [("A", "raised", 10), ("B", "updated", 20), ("C", "withdrawn", 10)]
+
+
+def test_ticket_versions_are_kept_over_many_batches(spark, scratch):
+    """Made-up versions, one in each micro-batch: A changes each time, B has a tie and a late copy of its first version."""
+    fields = {c: F.lit(None) for c in state.VERSION_COLUMNS}
+
+    def batch(i, rows):
+        frame = spark.createDataFrame(rows, "ticket_id string, _ukey long, _pos string, _content string")
+        versions = state.write_versions(frame.select(*[c if c in frame.columns else v.alias(c) for c, v in fields.items()]), str(scratch), i)
+        return {(r.ticket_id, r._content, r._was, r._is) for r in versions.where("_was <> _is").collect()}
+
+    assert batch(0, [("A", 0, "00", "a0"), ("B", 5, "00", "b0"), ("B", 4, "09", "b-old")]) == {("A", "a0", False, True), ("B", "b0", False, True)}
+    assert batch(1, [("B", 5, "01", "b1")]) == {("B", "b1", False, True), ("B", "b0", True, False)}
+    assert batch(2, [("B", 5, "02", "b0"), ("B", 3, "03", "b-old")]) == set()
+    for i in range(3, 13):
+        assert batch(i, [("A", i, f"{i:02}", f"a{i}")]) == {("A", f"a{i}", False, True), ("A", f"a{i - 1 if i > 3 else 0}", True, False)}
+    assert batch(13, [("B", 6, "00", "b2")]) == {("B", "b2", False, True), ("B", "b1", True, False)}
