@@ -1,34 +1,27 @@
-"""Document scores from an online logistic mixing model, beside a word-frequency baseline.
-
-The model spells words bit by bit. Several predictors each look up how often
-the next bit was one after their context, the last one to five bytes of the
-word, in tables indexed by hashes. A set of weights, chosen by how well the
-last four bytes are known, mixes their predictions in the logistic domain. The
-weights are learnt online while each task passes over its share of the
-vocabulary, and a last table corrects mixed predictions that turn out too high
-or too low. Each distinct word teaches once, and is predicted as if it had not
-been counted, so the mixer learns to handle new words.
-
-A last gate mixes the spelled probability with the word's own frequency. Its
-weight is the share of training words that occur nowhere else: so often will
-the next word be a new one. Frequencies are counted for each common language
-label, and a text is scored under every one of them. The mean of these
-probabilities, weighted by the labels' shares, is the text's: with every word
-read, the trust moves to the languages that predicted the words before it. A
-text's own label is not used.
-
-The word before decides too: the probability of a word is mixed with how often
-it followed that word in training texts, the more so the more often that word
-was seen. How much, is chosen by how well each pair is predicted by the others.
-Each distinct word is spelled once, and documents add up their words and pairs
-of words.
+"""Document scores from a context mixing model, beside a word-frequency baseline.
+
+The model reads texts in order and predicts them one binary decision at a time.
+Several predictors each look up how often a decision came out as one after
+their context, in tables indexed by hashes. A set of weights, chosen by how
+well the longest contexts are known, mixes their predictions in the logistic
+domain. The weights are learnt online while each task passes over its share of
+the training texts, and a last table corrects mixed predictions that turn out
+too high or too low. While learning, each decision is predicted before it is
+counted, so the mixer learns to handle what is new.
+
+Two such models work together. One predicts which word comes next, from the
+words before it; the decisions are the bits of a code that is short for common
+words. Words that are not among the common ones share one code, and the other
+model spells them, letter by letter, from the letters before. It learns from
+each distinct word once, and spells it once, however often texts hold it.
 """
 
 from __future__ import annotations
 
-import math
+import heapq
 import zlib
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,179 +32,194 @@ from pyspark.sql import functions as F
 
 from deskmetrics.llm import tables, words
 
-ORDERS = (1, 2, 3, 5, 4)  # bytes of context within the word; the last predictor also chooses the weights
-SLOT_BITS = 20
-NODE_STEP = 40503  # odd, so that the bits of one context never share a slot
-GATES = 8
+COMMON = (1 << 14) - 1  # words with a code of their own; all others are spelled
+COMMON_BYTES = 256  # longer words are always spelled
+FREQUENT = 24  # words so common that the last of them tells the language
+LETTERS = (1, 2, 3, 5, 4)  # bytes of context within the word
+LEAST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 21  # of a predictor's table, which holds a slot for each symbol learnt from within these bounds
+CHUNK = 1 << 14  # slots that are summed together
+NODE_STEP = 40503  # odd, so that the decisions of one context never share a slot
+KNOWN = 6  # steps of how often a context was seen
+GATES = KNOWN * KNOWN
 LEVELS = 24  # steps of the correction table, from certain zero to certain one
-PART_WORDS = 500  # few enough for their slots to stay in the processor's cache
-LANGUAGES = 8  # labels with frequencies of their own, the most common ones; the others share a further one
-SHARED = 0.05  # weight of a word's frequency in all languages together
-STEP_WORDS = 200  # words between two changes of the weights
-RATE = 0.02
-PRIORS = [10 ** (k / 2) for k in range(15)]  # choices for the weight of a word's own probability against counts of pairs
-LN10 = float(np.log(10))
+STEP = 1 << 10  # symbols between two changes of the weights, few enough to stay in the processor's cache
+RATE = 0.2
+ODDS = 12  # steps of the tables for each unit of log odds
+WORD_PART = 2000  # words spelled at a time
 END = b""  # the token that ends a text
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass(frozen=True)
-class Model:
-    ones: np.ndarray  # a row of slots for each predictor
-    total: np.ndarray
-    weights: np.ndarray
-    seen: np.ndarray  # correction: weight of ones and of all bits by gate and level
-    all: np.ndarray
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each slot, its log odds of a one; for each slot of the last predictor, its gate."""
-        return _log_odds(self.ones, self.total), _gate(self.total[-1])
-
-
-def _log_odds(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
-    return np.log((ones + np.float32(0.4)) / (total - ones + np.float32(0.4)))
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * FACTOR
+    return x ^ (x >> np.uint64(29))
 
 
-def _gate(total: np.ndarray) -> np.ndarray:
-    return np.minimum(GATES - 1, np.log2(np.maximum(0, total) + 1)).astype(np.int64)
+@dataclass(frozen=True)
+class Code:
+    """For each symbol the decisions that lead to it, fewer for frequent symbols (a Huffman code)."""
+
+    path: np.ndarray  # twice the number of each decision plus its bit, for all symbols one after the other
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, weights: Iterable[int]) -> Code:
+        heap = [(int(weight), symbol) for symbol, weight in enumerate(weights)]
+        size = len(heap)
+        parent, side = np.zeros((2, 2 * size), dtype=np.int64)
+        heapq.heapify(heap)
+        for node in range(size, 2 * size - 1):
+            (a, i), (b, j) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[i] = parent[j] = node
+            side[j] = 1
+            heapq.heappush(heap, (a + b, node))
+        symbol = at = np.arange(size)
+        steps = []
+        while len(at := at[(below := at != 2 * size - 2)]):
+            symbol = symbol[below]
+            steps.append((symbol, parent[at] - size, side[at]))
+            at = parent[at]
+        symbol, nodes, bits = np.concatenate(steps, axis=1) if steps else np.zeros((3, 0), dtype=np.int64)
+        order = np.argsort(symbol, kind="stable")
+        return cls((2 * nodes + bits)[order].astype(np.int32), np.searchsorted(symbol[order], np.arange(size + 1)))
+
+    def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place in ``symbols``, node and bit of each decision."""
+        start = self.ends[symbols]
+        sizes = self.ends[symbols + 1] - start
+        ends = np.cumsum(sizes)
+        place = np.repeat(np.arange(len(symbols)), sizes)
+        at = (start - ends + sizes).take(place) + np.arange(len(place))
+        path = self.path.take(at)
+        return place, path >> 1, path & 1
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * FACTOR
-    return x ^ (x >> np.uint64(29))
+@dataclass(frozen=True)
+class Sequence:
+    """Symbols in order, a row of context hashes for each predictor, and the text or word each symbol belongs to."""
 
+    symbols: np.ndarray
+    contexts: np.ndarray
+    owner: np.ndarray
 
-def spell(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots (a row for each predictor), bits, and the token of each bit."""
-    spelled = [token + b" " if token else b"\n" for token in tokens]
-    data = np.frombuffer(b"".join(spelled), dtype=np.uint8).astype(np.uint64)
-    sizes = np.array([len(x) for x in spelled])
-    token = np.repeat(np.arange(len(tokens)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    shift = np.arange(7, -1, -1, dtype=np.uint64)
-    bits = (data[:, None] >> shift) & np.uint64(1)
-    nodes = (np.uint64(256) | data)[:, None] >> (shift + np.uint64(1))  # the byte's bits so far, behind a one
-    steps = nodes.astype(np.int64) * NODE_STEP
-    slots = []
-    for k, order in enumerate(ORDERS):
-        context = np.full(len(data), k + 1, dtype=np.uint64)
-        for i in range(1, order + 1):
-            before = np.concatenate([np.zeros(i, np.uint64), data[:-i]])[: len(data)]
-            context = context * FACTOR + np.where(place >= i, before + np.uint64(1), np.uint64(0))
-        start = (_mixed(_mixed(context)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        slots.append(((start[:, None] + steps) & ((1 << SLOT_BITS) - 1)).ravel())
-    return np.stack(slots), bits.ravel().astype(np.int64), np.repeat(token, 8)
+    def steps(self, code: Code, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slots (a row for each predictor), bits and owners of the decisions, some symbols at a time."""
+        starts = (self.contexts & np.uint64(slots - 1)).astype(np.int64)
+        for i in range(0, len(self.symbols), STEP):
+            place, node, bits = code.decisions(self.symbols[i : i + STEP])
+            at = np.stack([row[i : i + STEP].take(place) for row in starts])
+            at += node * np.int64(NODE_STEP)
+            at &= slots - 1
+            yield at, bits, self.owner[i : i + STEP].take(place)
 
 
-def _take(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """The entries of each predictor's row of ``table``."""
-    return np.stack([row.take(at) for row, at in zip(table, slots)])
+@dataclass(frozen=True)
+class Model:
+    """The last two predictors, those of the longest contexts, choose the weights."""
 
+    code: Code
+    odds: np.ndarray  # log odds of a one in each slot, a row for each predictor
+    known: np.ndarray  # how often the slots of the last two predictors were seen, in ``KNOWN`` steps
+    weights: np.ndarray
+    seen: np.ndarray  # correction: ones and all decisions by gate and level
+    all: np.ndarray
 
-def _inputs(model: Model, slots: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each predictor's log odds of a one, as if this word had not been counted, and the gate."""
-    total = _take(model.total, slots) - np.float32(1)
-    ones = _take(model.ones, slots) - bits.astype(np.float32)
-    return _log_odds(ones, total), _gate(total[-1])
+    def scores(self, sequence: Sequence, owners: int) -> np.ndarray:
+        """Log10 probability of the symbols of each owner."""
+        total, weights = np.zeros(owners), self.weights.astype(np.float32)
+        correct = ((self.seen + 0.5) / (self.all + 1)).astype(np.float32)
+        trust = (self.all / (self.all + 50) / 2).astype(np.float32)
+        for slots, bits, owner in sequence.steps(self.code, self.odds.shape[1]):
+            x = np.stack([row.take(at) for row, at in zip(self.odds, slots)]) * np.float32(1 / ODDS)
+            gate = _gate(self.known[0].take(slots[-2]), self.known[1].take(slots[-1]))
+            z = _mix(weights, x, gate)
+            p, cell = 1 / (1 + np.exp(-z)), gate * LEVELS + _level(z)
+            p += trust.take(cell) * (correct.take(cell) - p)
+            p = np.log(np.clip(np.abs(bits.astype(np.float32) - 1 + p), np.float32(1e-7), 1))
+            first = owner[0] if len(owner) else 0
+            sums = np.bincount(owner - first, weights=p)
+            total[first : first + len(sums)] += sums
+        return total / np.log(10)
 
 
 def _mix(weights: np.ndarray, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
-    return np.clip(np.einsum("nk,kn->n", weights.astype(np.float32)[gate], x), -16, 16)
+    return np.clip(sum(own.take(gate) * odds for own, odds in zip(weights, x)), -16, 16)
 
 
 def _level(z: np.ndarray) -> np.ndarray:
     return np.clip((z + 8) * (LEVELS / 16), 0, LEVELS - 1).astype(np.int64)
 
 
-def word_scores(model: Model, known: tuple[np.ndarray, np.ndarray], tokens: list[bytes]) -> np.ndarray:
-    """Log10 probability of each token; ``known`` are the model's tables."""
-    slots, bits, token = spell(tokens)
-    gate = known[1].take(slots[-1])
-    z = _mix(model.weights, _take(known[0], slots), gate)
-    p = 1 / (1 + np.exp(-z))
-    at = gate, _level(z)
-    p = (p + (model.seen[at] + 50 * p) / (model.all[at] + 50)) / 2
-    return np.bincount(token, weights=np.log10(np.clip(np.where(bits == 1, p, 1 - p), 1e-9, 1)), minlength=len(tokens))
+def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
 
 
-def first_weights() -> np.ndarray:
-    """Trust in four bytes of context where they are known, else in two and three."""
-    weights = np.zeros((GATES, len(ORDERS)))
-    weights[1:, ORDERS.index(4)] = 1
-    weights[0, ORDERS.index(3)] = weights[0, ORDERS.index(2)] = 0.5
-    return weights
+def _known(total: np.ndarray) -> np.ndarray:
+    """The whole part of log2(total + 1), which is the exponent of that number, up to the last step."""
+    return np.minimum(((total + np.float32(1)).view(np.int32) >> 23) - 127, KNOWN - 1).astype(np.uint8)
 
 
-def _parts(batches, size: int):
-    """Words, a few hundred at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            yield batch.column("word").slice(start, size).to_pylist()
+def _gate(longest: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return longest * np.int64(KNOWN) + last
 
 
-def train(vocabulary: DataFrame) -> Model:
-    """A model of the spelling of each distinct ``word``; its size does not depend on theirs.
+def train(rows: DataFrame, read: Callable[[Iterable[pa.RecordBatch]], Iterator[Sequence]], code: Code, predictors: int, symbols: int) -> Model:
+    """A model of the sequences that ``read`` finds in ``rows``, about ``symbols`` long in all.
 
-    The vocabulary is read twice: to count bits, and to learn the weights and
-    the correction table. Tasks send sums of fixed size.
+    Each task predicts its share from what it has counted so far, corrects its
+    weights, and counts on. Counts are then added up, and weights averaged.
+    Tasks send sums of bounded size.
     """
-    spark = vocabulary.sparkSession
-    size, width = len(ORDERS), 1 << SLOT_BITS
-    chunk = 1 << 14
-
-    def count(batches):
-        ones, total = np.zeros((size, width), np.int32), np.zeros((size, width), np.int32)
-        for tokens in _parts(batches, PART_WORDS):
-            slots, bits, _ = spell(tokens)
-            for k in range(size):
-                np.add.at(total[k], slots[k], np.int32(1))
-                np.add.at(ones[k], slots[k], bits.astype(np.int32))
-        ones, total = ones.ravel(), total.ravel()
-        for i in range(0, size * width, chunk):
-            if total[i : i + chunk].any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([i // chunk]), pa.array([ones[i : i + chunk]]), pa.array([total[i : i + chunk]])], names=["chunk", "ones", "total"]
-                )
+    spark = rows.sparkSession
+    slots = min(MOST_SLOTS, max(LEAST_SLOTS, 1 << symbols.bit_length()))
+    cells = GATES * LEVELS
+
+    def learn(batches):
+        counts = np.zeros((predictors, slots, 2), np.uint32)
+        both = counts.view(np.uint64)[:, :, 0]  # zeros and ones of a slot, read and written at once
+        weights, seen, sums = np.full((predictors, GATES), 1.2 / predictors, np.float32), 0, np.zeros((2, cells))
+        for sequence in read(batches):
+            for at, bits, _ in sequence.steps(code, slots):
+                found = np.stack([row.take(i) for row, i in zip(both, at)]).view(np.uint32).reshape(predictors, -1, 2).astype(np.float32)
+                x, gate = _log_odds(found[:, :, 0], found[:, :, 1]), _gate(*_known(found[-2:, :, 0] + found[-2:, :, 1]))
+                z = _mix(weights, x, gate)
+                cell = gate * LEVELS + _level(z)
+                sums += [np.bincount(cell, weights=bits, minlength=cells), np.bincount(cell, minlength=cells)]
+                error, mass = bits - 1 / (1 + np.exp(-z)), np.bincount(gate, minlength=GATES) + 100
+                one = np.where(bits == 1, np.uint64(1 << 32), np.uint64(1))
+                for k in range(predictors):
+                    weights[k] += RATE * np.bincount(gate, weights=error * x[k], minlength=GATES) / mass
+                    np.add.at(both[k], at[k], one)
+                seen += len(bits)
+        if seen:
+            learnt = np.concatenate([[seen], seen * weights.ravel(), sums.ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([learnt.tobytes()])], names=["chunk", "sums"])
+        for i, part in enumerate(counts.reshape(-1, 2 * CHUNK)):
+            if part.any():  # bytes of equal weight side by side, as most counts are small and then pack well
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([part.view(np.uint8).reshape(-1, 4).T.tobytes()])], names=["chunk", "sums"])
 
     def add(batches):
         for group in tables.grouped(batches, "chunk"):
-            sums = [np.sum(group.column(c).combine_chunks().flatten().to_numpy().reshape(-1, chunk), axis=0, dtype=np.float32) for c in ("ones", "total")]
-            yield pa.RecordBatch.from_arrays([group.column("chunk")[:1].combine_chunks(), *[pa.array([x]) for x in sums]], names=["chunk", "ones", "total"])
+            chunk, parts = group.column("chunk")[0].as_py(), [np.frombuffer(x.as_buffer(), np.uint8) for x in group.column("sums")]
+            if chunk < 0:
+                found = sum(x.view(float) for x in parts), np.zeros(0)
+            else:
+                zeros, ones = sum(np.ascontiguousarray(x.reshape(4, -1).T).view(np.uint32).astype(np.int64) for x in parts).reshape(-1, 2).T.astype(np.float32)
+                found = np.clip(np.rint(ODDS * _log_odds(zeros, ones)), -127, 127).astype(np.int8), _known(zeros + ones)
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), *[pa.array([x.tobytes()]) for x in found]], names=["chunk", "first", "second"])
 
     tasks = max(12, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
-    dealt = vocabulary.select("word")
-    partial = tables.map_arrow(dealt.coalesce(tasks), count, "chunk long, ones array<int>, total array<int>")
-    rows = tables.map_arrow(partial.repartition("chunk").sortWithinPartitions("chunk"), add, "chunk long, ones array<float>, total array<float>")
-    ones, total = np.zeros(size * width, np.float32), np.zeros(size * width, np.float32)
-    found = rows.toArrow()  # as many rows as the tables have chunks
-    for i, at in enumerate(found["chunk"].to_pylist()):
-        for whole, name in ((ones, "ones"), (total, "total")):
-            whole[at * chunk : (at + 1) * chunk] = found[name][i].values.to_numpy()
-    model = Model(ones.reshape(size, width), total.reshape(size, width), first_weights(), np.zeros((GATES, LEVELS)), np.zeros((GATES, LEVELS)))
-    shared = spark.sparkContext.broadcast(model)
-
-    def learn(batches):
-        model = shared.value
-        weights, seen, sums = model.weights.copy(), 0, np.zeros((2, GATES * LEVELS))
-        for tokens in _parts(batches, STEP_WORDS):
-            slots, bits, _ = spell(tokens)
-            x, gate = _inputs(model, slots, bits)
-            z = _mix(weights, x, gate)
-            at = gate * LEVELS + _level(z)
-            sums += [np.bincount(at, weights=bits, minlength=GATES * LEVELS), np.bincount(at, minlength=GATES * LEVELS)]
-            error = bits - 1 / (1 + np.exp(-z))
-            mass = np.maximum(1, np.bincount(gate, minlength=GATES))
-            for k in range(size):
-                weights[:, k] += RATE * np.bincount(gate, weights=error * x[k], minlength=GATES) / mass
-            seen += len(tokens)
-        yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([weights.ravel()]), pa.array([sums.ravel()])], names=["n", "weights", "sums"])
-
-    learnt = tables.map_arrow(dealt, learn, "n long, weights array<double>, sums array<double>").where("n > 0").collect()
-    if not learnt:
-        return model
-    mean = np.average([r["weights"] for r in learnt], axis=0, weights=[r["n"] for r in learnt])
-    seen, every = np.sum([r["sums"] for r in learnt], axis=0).reshape(2, GATES, LEVELS)
-    return replace(model, weights=mean.reshape(GATES, size), seen=seen, all=every)
+    partial = tables.map_arrow(rows.coalesce(tasks), learn, "chunk long, sums binary")
+    found = tables.map_arrow(partial.repartition("chunk").sortWithinPartitions("chunk"), add, "chunk long, first binary, second binary").toArrow()  # a row for each chunk of the tables
+    odds, known = np.zeros((predictors * slots // CHUNK, CHUNK), np.int8), np.zeros((predictors * slots // CHUNK, CHUNK), np.uint8)
+    learnt = np.concatenate([[1], np.full(predictors * GATES, 1.2 / predictors), np.zeros(2 * cells)])
+    for chunk, first, second in zip(found["chunk"].to_pylist(), found["first"], found["second"]):
+        if chunk < 0:
+            learnt = np.frombuffer(first.as_py())
+        else:
+            odds[chunk], known[chunk] = np.frombuffer(first.as_py(), np.int8), np.frombuffer(second.as_py(), np.uint8)
+    weights, seen, every = np.split(learnt[1:], [predictors * GATES, predictors * GATES + cells])
+    return Model(code, odds.reshape(predictors, slots), known.reshape(predictors, slots)[-2:], weights.reshape(predictors, GATES) / learnt[0], seen, every)
 
 
 def held_out(doc_ids: list[int | None]) -> np.ndarray:
@@ -220,43 +228,44 @@ def held_out(doc_ids: list[int | None]) -> np.ndarray:
 
 
 def _tokens(part: pa.RecordBatch) -> words.Tokens:
-    """The words of each text in lower case, and an end for each text."""
+    """The words of each text in lower case and in order, with an end behind each text."""
     found = words.words(words.lower_ascii(part.column("text")))
-    rows, last = np.arange(part.num_rows), len(found.values)
-    return words.Tokens(np.concatenate([found.codes, np.full(len(rows), last)]), np.concatenate([found.row, rows]), pa.concat_arrays([found.values.cast(pa.binary()), pa.array([END], pa.binary())]))
+    row = np.concatenate([found.row, np.arange(part.num_rows)])
+    order = np.argsort(row, kind="stable")
+    codes = np.concatenate([found.codes, np.full(part.num_rows, len(found.values))])
+    return words.Tokens(codes[order], row[order], pa.concat_arrays([found.values.cast(pa.binary()), pa.array([END], pa.binary())]))
 
 
-def _hashes(found: list[bytes]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(word) for word in found), dtype=np.uint64, count=len(found))
+def text_sequence(tokens: words.Tokens, common: pa.Array) -> Sequence:
+    """Words by their place in ``common``, or behind its end for all others.
 
-
-def _pairs(tokens: words.Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of a token and the one before it, as hashes of the pair and of its second word; then the pair and text of each token.
-
-    The end of a text also stands before the first word of the next.
+    Their contexts are none, the last very common word, the two words before,
+    and the word before.
     """
-    order = np.argsort(tokens.row, kind="stable")
-    code, size = tokens.codes[order], len(tokens.values)
-    pairs, which = np.unique(np.concatenate([[size - 1], code[:-1]]) * size + code, return_inverse=True)
-    hashes = _hashes(tokens.values.to_pylist())
-    second = hashes[pairs % size]
-    return (_mixed(_mixed(hashes[pairs // size]) + second)).view(np.int64), second.view(np.int64), which, tokens.row[order]
-
-
-def _places(codes: np.ndarray, row: np.ndarray, size: int, doc_ids: pa.Array) -> list[pa.Array]:
-    """For each of ``size`` codes, the documents it stands in and how often."""
-    rows = len(doc_ids)
-    found, n = np.unique(codes * rows + row, return_counts=True)
-    ends = pa.array(np.searchsorted(found // rows, np.arange(size + 1)).astype(np.int32))
-    return [pa.ListArray.from_arrays(ends, x) for x in (doc_ids.take(pa.array(found % rows)), pa.array(n.astype(np.int32)))]
-
-
-def _prior(pairs: DataFrame, vocabulary: DataFrame, tokens: int, distinct: int) -> float:
-    """The one of ``PRIORS`` under which training pairs are likeliest, each as if it had not been counted."""
-    usual = (F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1))
-    by_pair = pairs.agg(*[F.sum(F.col("seen") * F.log(F.col("seen") - 1 + prior * usual)) for prior in PRIORS]).first()
-    by_word = vocabulary.agg(*[F.sum(F.col("n") * F.log(F.col("n") - 1 + prior)) for prior in PRIORS]).first()
-    return max(zip(PRIORS, by_pair, by_word), key=lambda x: (x[1] or 0) - (x[2] or 0))[0]
+    place = pc.fill_null(pc.index_in(tokens.values, common), len(common)).to_numpy(zero_copy_only=False).astype(np.int64)
+    symbols, end = place[tokens.codes], tokens.codes == len(tokens.values) - 1
+    hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in tokens.values.to_pylist()), dtype=np.uint64, count=len(tokens.values))
+    start = hashes[-1:]
+    before = np.concatenate([start, hashes[tokens.codes[:-1]]])[: len(symbols)]
+    second = np.where(np.concatenate([[True], end[:-1]])[: len(symbols)], start, np.concatenate([start, before[:-1]]))
+    marks = np.maximum.accumulate(np.where((symbols < FREQUENT) | end, np.arange(1, len(symbols) + 1), 0))
+    frequent = np.concatenate([start, hashes[tokens.codes]])[np.concatenate([[0], marks[:-1]])[: len(symbols)]]
+    one = np.uint64(1)
+    return Sequence(symbols, np.stack([np.zeros_like(before), _mixed(frequent + one), _mixed(_mixed(before) + second), _mixed(before)]), tokens.row)
+
+
+def spelling_sequence(found: list[bytes]) -> Sequence:
+    """The bytes of words, each with an end; the contexts are up to five bytes before, within the word."""
+    spelled = [word + b" " if word else b"\n" for word in found]
+    data = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+    sizes = np.array([len(x) for x in spelled], dtype=np.int64)
+    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    context, by_length = np.ones(len(data), dtype=np.uint64), {}
+    for i in range(1, max(LETTERS) + 1):
+        before = np.concatenate([np.zeros(i, np.uint8), data[:-i]])[: len(data)].astype(np.uint64)
+        context = context * FACTOR + np.where(place >= i, before + np.uint64(1), np.uint64(0))
+        by_length[i] = _mixed(_mixed(context))
+    return Sequence(data.astype(np.int64), np.stack([by_length[i] for i in LETTERS]), np.repeat(np.arange(len(found)), sizes))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -268,115 +277,86 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``bits_per_byte`` of the model. Null texts count as empty and have the end
     token alone. Rows that share a ``doc_id`` are scored as one document; those
     without one are learnt from and scored together.
-    The labels in ``lang``, where there is such a column, only sort what is
-    learnt from.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), (F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")).alias("lang"))
-    common = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    languages = pa.array([r["lang"] for r in common], pa.string())
-    labels = range(len(languages) + 1)  # the last is for all other rows
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    spark = docs.sparkSession
 
     def vocabulary(batches):
         for part in words.slices(batches):
             tokens = _tokens(part)
             train = ~held_out(part.column("doc_id").to_pylist())[tokens.row]
-            label = pc.fill_null(pc.index_in(part.column("lang"), languages), len(languages)).to_numpy(zero_copy_only=False)[tokens.row]
-            n = np.bincount(tokens.codes[train] * len(labels) + label[train], minlength=len(tokens.values) * len(labels)).reshape(-1, len(labels))
-            yield pa.RecordBatch.from_arrays([tokens.values, *[pa.array(n[:, k]) for k in labels]], names=["word", *[f"n{k}" for k in labels]])
-
-    found = tables.map_arrow(docs, vocabulary, "word binary, " + ", ".join(f"n{k} long" for k in labels))
-    counted = tables.saved(found.groupBy("word").agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in labels]).withColumn("n", sum(F.col(f"n{k}") for k in labels)), "vocabulary")
-    known = counted.where("n > 0").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
-        F.count("*").alias("words"),
-        F.count_if(F.col("n") == 1).alias("single"),
-        *[F.coalesce(F.sum(f"n{k}"), F.lit(0)).alias(f"n{k}") for k in labels],
-    ).first()
+            yield pa.RecordBatch.from_arrays([tokens.values, pa.array(np.bincount(tokens.codes[train], minlength=len(tokens.values)))], names=["word", "n"])
+
+    counted = tables.saved(tables.map_arrow(docs, vocabulary, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    known = counted.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     all_tokens, distinct = known["tokens"], known["words"]
-    new = min(1 - 1e-6, max(1e-6, known["single"] / all_tokens)) if all_tokens else 1.0
-    label_tokens = [known[f"n{k}"] for k in labels]
-    model = docs.sparkSession.sparkContext.broadcast(train(counted.where("n > 0")))
-    names = ["known", "base", *[f"score{k}" for k in labels]]
-    counts = [f"n{k}" for k in labels]
+    top = counted.where((F.col("n") > 1) & (F.octet_length("word") <= COMMON_BYTES)).orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    common, common_n = top["word"].combine_chunks().cast(pa.binary()), top["n"].to_numpy()
+    rare_tokens = all_tokens - int(common_n.sum())
+    # Each spelled word gives this part of one occurrence to words not seen yet (absolute discounting).
+    discount = (known["once"] + 1) / (known["once"] + 2 * known["twice"] + 2)
+    new = (discount * (distinct - len(common)) + 1e-6) / (rare_tokens + 1e-6)
+    letters = np.bincount(np.frombuffer(b" ".join([*common.to_pylist(), b"\n"]), dtype=np.uint8), minlength=256) + 1
+    shared = spark.sparkContext.broadcast(common)
+
+    def training_texts(batches):
+        for part in words.slices(batches):
+            part = part.filter(pa.array(~held_out(part.column("doc_id").to_pylist())))
+            if part.num_rows:
+                yield text_sequence(_tokens(part), shared.value)
 
-    def spelling(batches):
-        slot_tables = model.value.tables()
+    def training_words(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, PART_WORDS):
-                part = batch.slice(start, PART_WORDS)
-                spelled = word_scores(model.value, slot_tables, part.column("word").to_pylist())
-                key = pa.array(_hashes(part.column("word").to_pylist()).view(np.int64))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(spelled.astype(np.float32)), key], names=["word", *counts, "spelled", "key"])
-
-    def alone(batch: pa.RecordBatch) -> list[np.ndarray]:
-        """Log10 probability of each word under each label, whatever stands before it."""
-        by_label = [batch.column(c).to_numpy() for c in counts]
-        n, spelled, values = sum(by_label), batch.column("spelled").to_numpy() * LN10 + np.log(new), []
-        with np.errstate(divide="ignore"):  # a word never counted has its spelling alone
-            for own, tokens in zip(by_label, label_tokens):
-                share = (1 - SHARED) * own / max(1, tokens) + SHARED * n / max(1, all_tokens)
-                values.append(np.logaddexp(spelled, np.log((1 - new) * share)) / LN10)
-        return values
-
-    # With c of the n words after a word being this one, of probability p alone, it has (c + prior * p) / (n + prior).
-    # Each word adds p and, as the word before another, prior / (n + prior); each pair adds the rest, 1 + c / (prior * p).
-    def word_values(batch: pa.RecordBatch) -> list[np.ndarray]:
-        """What each word adds to its documents: one token, and values in the order of ``names``."""
-        n = sum(batch.column(c).to_numpy() for c in counts)
-        before = np.log10(prior / (n + prior))
-        return [np.ones(len(n)), n > 0, np.log10((n + 0.5) / (all_tokens + 0.5 * (distinct + 1))), *[x + before for x in alone(batch)]]
-
-    def pair_values(batch: pa.RecordBatch) -> list[np.ndarray]:
-        """What each pair of words adds to the values of its words."""
-        nothing, seen = np.zeros(batch.num_rows), np.log(batch.column("seen").to_numpy() / prior)
-        return [nothing, nothing, nothing, *[np.logaddexp(0, seen - x * LN10) / LN10 for x in alone(batch)]]
-
-    def occurrences(batches):
-        for part in words.slices(batches):
-            tokens = _tokens(part)
-            yield pa.RecordBatch.from_arrays([tokens.values, *_places(tokens.codes, tokens.row, len(tokens.values), part.column("doc_id"))], names=["word", "docs", "times"])
+            for start in range(0, batch.num_rows, WORD_PART):
+                yield spelling_sequence(batch.column("word").slice(start, WORD_PART).to_pylist())
 
-    def pair_occurrences(batches):
-        for part in words.slices(batches):
-            pair, _, which, row = _pairs(_tokens(part))
-            yield pa.RecordBatch.from_arrays([pa.array(pair), *_places(which, row, len(pair), part.column("doc_id"))], names=["pair", "docs", "times"])
+    next_word = spark.sparkContext.broadcast(train(docs, training_texts, Code.of([*common_n, rare_tokens + 1]), 4, all_tokens))
+    speller = spark.sparkContext.broadcast(train(counted.where("n > 0").select("word"), training_words, Code.of(letters), len(LETTERS), 8 * distinct))
 
-    def pair_counts(batches):
-        for part in words.slices(batches):
-            pair, second, which, row = _pairs(_tokens(part))
-            n = np.bincount(which[~held_out(part.column("doc_id").to_pylist())[row]], minlength=len(pair))
-            yield pa.RecordBatch.from_arrays([pa.array(x[n > 0]) for x in (pair, second, n)], names=["pair", "key", "seen"])
+    def base(n: np.ndarray) -> np.ndarray:
+        return np.log10((n + 0.5) / (all_tokens + 0.5 * (distinct + 1)))
 
-    def add_up(batches, values):
+    def spelling(batches):
+        """What each spelled word adds to the values of its documents."""
         for batch in batches:
-            size = batch.column("docs").value_lengths().to_numpy()
-            doc, times = (batch.column(c).flatten() for c in ("docs", "times"))
-            coded, times = doc.dictionary_encode(), times.to_numpy()
-            which = coded.indices.fill_null(len(coded.dictionary)).to_numpy(zero_copy_only=False)
-            ids = pa.concat_arrays([coded.dictionary, pa.nulls(1, pa.int64())])
-            sums = [np.bincount(which, weights=times * np.repeat(value, size), minlength=len(ids)) for value in values(batch)]
-            rows = pa.RecordBatch.from_arrays([ids, *map(pa.array, sums)], names=["doc_id", "n", *names])
-            yield rows.filter(pa.array(np.bincount(which, minlength=len(ids)) > 0))
-
-    spelled = tables.saved(tables.map_arrow(counted.select("word", *counts), spelling, "word binary, " + ", ".join(f"{c} long" for c in counts) + ", spelled float, key long"), "spelling")
-    followed = tables.map_arrow(docs, pair_counts, "pair long, key long, seen long").groupBy("pair", "key").agg(F.sum("seen").alias("seen"))
-    pairs = tables.saved(followed.join(spelled.drop("word").hint("shuffle_hash"), "key").drop("key"), "word-pairs")
-    prior = _prior(pairs.withColumn("n", sum(F.col(c) for c in counts)), counted.where("n > 0"), all_tokens, distinct)
-    summed = "doc_id long, n double, " + ", ".join(f"{c} double" for c in names)
-    found = tables.map_arrow(docs, occurrences, "word binary, docs array<long>, times array<int>").join(spelled.hint("shuffle_hash"), "word")  # each word once, so no key outgrows a task
-    sums = tables.map_arrow(found.select("docs", "times", *counts, "spelled"), lambda batches: add_up(batches, word_values), summed)
-    found = tables.map_arrow(docs, pair_occurrences, "pair long, docs array<long>, times array<int>").join(pairs.hint("shuffle_hash"), "pair")
-    sums = sums.union(tables.map_arrow(found.select("docs", "times", *counts, "spelled", "seen"), lambda batches: add_up(batches, pair_values), summed))
-    sizes = docs.groupBy("doc_id").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
-    totals = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", *names)])
-    # The mean of the probabilities under each label, from their logarithms.
-    weighted = F.array(*[F.col(f"score{k}") + math.log10(max(label_tokens[k], 0.5) / max(all_tokens, 0.5)) for k in labels])
-    most = F.array_max(weighted)
-    whole = most + F.log10(F.aggregate(weighted, F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - most)))
-    totals = totals.withColumn("score", F.least(whole, F.lit(0.0)))
-    return totals.join(sizes, totals["doc_id"].eqNullSafe(sizes["doc_id"])).select(
-        totals["doc_id"],
-        F.coalesce(F.pmod(F.crc32(totals["doc_id"].cast("string").cast("binary")), F.lit(5)) == 1, F.lit(False)).alias("held_out"),
+            for start in range(0, batch.num_rows, WORD_PART):
+                part = batch.slice(start, WORD_PART)
+                part = part.filter(pc.is_null(pc.index_in(part.column("word"), shared.value)))
+                n = part.column("n").to_numpy()
+                spelled = speller.value.scores(spelling_sequence(part.column("word").to_pylist()), len(n))
+                with np.errstate(divide="ignore"):  # a word never counted has its spelling alone
+                    score = np.logaddexp2((spelled + np.log10(new)) / np.log10(2), np.log2(np.maximum(0, n - discount) / max(1, rare_tokens))) * np.log10(2)
+                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array((n > 0).astype(float)), pa.array(base(n)), pa.array(score)], names=["word", *names])
+
+    def reading(batches):
+        """What the common words, and the places of all others, add to each text."""
+        n = np.append(common_n, 0)
+        for part in words.slices(batches):
+            tokens = _tokens(part)
+            sequence = text_sequence(tokens, shared.value)
+            coded = sequence.symbols < len(common_n)
+            sums = [np.bincount(tokens.row, weights=x, minlength=part.num_rows) for x in (np.ones(len(coded)), coded, np.where(coded, base(n)[sequence.symbols], 0))]
+            sums.insert(1, words.lengths(part.column("text")) + 1)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, sums), pa.array(next_word.value.scores(sequence, part.num_rows))], names=["doc_id", "n", "bytes", *names])
+
+    def rare_places(batches):
+        """For each spelled word, the documents it stands in and how often."""
+        for part in words.slices(batches):
+            tokens = _tokens(part)
+            rare = pc.is_null(pc.index_in(tokens.values, shared.value)).to_numpy(zero_copy_only=False)[tokens.codes]
+            found, times = np.unique(tokens.codes[rare] * part.num_rows + tokens.row[rare], return_counts=True)
+            code, row = np.divmod(found, part.num_rows)
+            yield pa.RecordBatch.from_arrays([tokens.values.take(pa.array(code)), part.column("doc_id").take(pa.array(row)), pa.array(times)], names=["word", "doc_id", "times"])
+
+    names = ["known", "base", "score"]
+    doubles = ", ".join(f"{c} double" for c in names)
+    spelled = tables.saved(tables.map_arrow(counted, spelling, f"word binary, {doubles}"), "spelling")
+    found = tables.map_arrow(docs, rare_places, "word binary, doc_id long, times long").join(spelled.hint("shuffle_hash"), "word")  # each word once, so no key outgrows a task
+    sums = found.select("doc_id", F.lit(0.0).alias("n"), F.lit(0).cast("long").alias("bytes"), *[(F.col(c) * F.col("times")).alias(c) for c in names])
+    sums = tables.map_arrow(docs, reading, f"doc_id long, n double, bytes long, {doubles}").unionByName(sums)
+    return sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", "bytes", *names)]).select(
+        "doc_id",
+        F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1, F.lit(False)).alias("held_out"),
         F.col("n").cast("long").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"),
         F.lit(all_tokens).cast("long").alias("train_tokens"),

@@ -55,6 +55,20 @@ def test_words_in_their_usual_order_score_higher(spark):
     assert ordered.score > 0.5 * shuffled.score
 
 
+def test_the_word_before_the_last_one_counts(spark):
+    """Invented texts in which the word behind "then" follows from the one before it."""
+    rng = random.Random(5)
+    follower = {"".join(rng.choices("abcdefgh", k=4)): "".join(rng.choices("mnopqrst", k=4)) for _ in range(12)}
+
+    def text(follower):
+        return " ".join(f"{word} then {follower[word]}" for word in rng.choices(list(follower), k=40))
+
+    ids = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    swapped = dict(zip(follower, [*list(follower.values())[1:], *list(follower.values())[:1]]))
+    rows = by_id(language_model.score_documents(documents(spark, {i: text(follower) for i in range(300)} | {ids[0]: text(follower), ids[1]: text(swapped)})))
+    assert rows[ids[0]].score > 0.7 * rows[ids[1]].score
+
+
 def test_odd_rows(spark):
     assert language_model.score_documents(spark.createDataFrame([], DOCUMENTS)).count() == 0
     rows = spark.createDataFrame([(None, "a b", None, None, None), (3, "a b " + "x" * 3000, "en", "s", 1)], DOCUMENTS)
