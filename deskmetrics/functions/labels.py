@@ -121,17 +121,18 @@ def label_stages(columns: list[str]) -> tuple[list[dict], list[str]]:
 @per_context
 def _label_stages(columns: tuple[str, ...]) -> tuple[list[dict], list[str]]:
     stages = [
-        {f"__{c}_title": title_case(strip_space(F.col(c))) for c in columns},
+        {f"__{c}_label": strip_space(F.col(c)) for c in columns},
+        {f"__{c}_title": title_case(F.col(f"__{c}_label")) for c in columns},
         {c: fix_label(F.col(f"__{c}_title"), c) for c in columns},
     ]
-    return stages, [f"__{c}_title" for c in columns]
+    return stages, [f"__{c}_{part}" for c in columns for part in ("label", "title")]
 
 
 def with_normalized_labels(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace each named label column by its cleaned value (see :func:`normalize_label`).
 
-    The title-cased value is staged in a helper column so that the acronym
-    fixes do not repeat the regular-expression work.
+    The stripped and the title-cased value are staged in helper columns, so that
+    no later step repeats the work.
     """
     stages, helpers = label_stages(columns)
     for stage in stages:

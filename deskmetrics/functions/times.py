@@ -3,9 +3,13 @@
 Ticket exports carry creation and resolution times in several layouts, one
 per source system. :func:`parse_ticket_time` tries the readings in a fixed
 order (year first, then day first, then month first, then a named month) and
-keeps the first one that is a real calendar date and time. The parse builds
-the value from its parts with ``try_make_timestamp_ntz``, so neither the
-session time zone nor daylight-saving gaps can shift it.
+keeps the first one that is a real calendar date and time. The value is cast
+to a timestamp without time zone, so neither the session time zone nor
+daylight-saving gaps can shift it.
+
+The expressions are kept short: Java does not compile the code that Spark
+generates for a step once it is longer than 8,000 bytes, and then runs it many
+times slower.
 """
 
 from __future__ import annotations
@@ -16,127 +20,62 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.labels import strip_space
 from deskmetrics.functions.reuse import per_context
 
-_D12 = "([0-9]{1,2})"
-_TIME = r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?"
-
-# Accepted layouts. Each is a pattern and a replacement that rewrites a
-# match as "year|month|day|hour|minute|second|am-pm". Day-first and
-# month-first texts share their shape, so they are one pattern with two
-# replacements: the day-first reading wins when it is a valid date.
-_YEAR_DASH = r"^([0-9]{4})-" + _D12 + "-" + _D12 + r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
-_YEAR_SLASH = r"^([0-9]{4})/" + _D12 + "/" + _D12 + _TIME + "$"
-_NUMERIC_DATE = r"^" + _D12 + "([/-])" + _D12 + r"\2([0-9]{4})" + _TIME + "$"
-_NUMERIC_DATE_12H = r"^" + _D12 + "/" + _D12 + r"/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])$"
-_NAMED_MONTH = r"^" + _D12 + r" ([A-Za-z]{3}) ([0-9]{4})$"
-
-# Tried in order: year first (yyyy-M-d[ H:mm[:ss]], yyyy-M-d'T'H:mm[:ss],
-# yyyy/M/d[ H:mm[:ss]]), day first (d/M/yyyy or d-M-yyyy with optional
-# H:mm[:ss], d/M/yyyy h:mm AM/PM), then d MMM yyyy.
-PREFERRED_LAYOUTS = [
-    (_YEAR_DASH, "$1|$2|$3|$4|$5|$6|"),
-    (_YEAR_SLASH, "$1|$2|$3|$4|$5|$6|"),
-    (_NUMERIC_DATE, "$4|$3|$1|$5|$6|$7|"),
-    (_NUMERIC_DATE_12H, "$3|$2|$1|$4|$5||$6"),
-    (_NAMED_MONTH, "$3|$2|$1||||"),
-]
-# Month-first readings (M/d/yyyy, M-d-yyyy, M/d/yyyy h:mm AM/PM), used only
-# when the day-first reading of the same text is not a valid date.
-FALLBACK_LAYOUTS = [
-    (_NUMERIC_DATE, "$4|$1|$3|$5|$6|$7|"),
-    (_NUMERIC_DATE_12H, "$3|$1|$2|$4|$5||$6"),
-]
+# Accepted layouts. Each pattern fixes the shape only; whether a text is a real
+# date and time shows when its digits, put in year-month-day order, are cast.
+_CLOCK = "[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?"
+_FIXED_WIDTH = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?$"
+# yyyy-M-d with optional H:mm[:ss] behind a space or T, yyyy/M/d with optional H:mm[:ss]
+_YEAR_FIRST = rf"^[0-9]{{4}}(?:-[0-9]{{1,2}}-[0-9]{{1,2}}(?:[ T]{_CLOCK})?|/[0-9]{{1,2}}/[0-9]{{1,2}}(?: {_CLOCK})?)$"
+# d-M-yyyy or d/M/yyyy with optional H:mm[:ss], d/M/yyyy h:mm AM/PM; also with the month first
+_YEAR_LAST = (
+    rf"^[0-9]{{1,2}}(?:-[0-9]{{1,2}}-[0-9]{{4}}(?: {_CLOCK})?"
+    rf"|/[0-9]{{1,2}}/[0-9]{{4}}(?: {_CLOCK}| [0-9]{{1,2}}:[0-9]{{2}} [AaPp][Mm])?)$"
+)
+_NAMED_MONTH = r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$"  # d MMM yyyy
+_NUMERIC_DATE = r"^([0-9]+).([0-9]+).([0-9]{4}).*$"
 
 # English month abbreviations, January to December.
 MONTH_ABBREVIATIONS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
-def _int(part: Column) -> Column:
-    # Parts are digits or empty (the layouts guarantee it); an empty part is NULL.
-    return F.when(F.length(part) > 0, part.cast("int"))
-
-
-def _month(part: Column) -> Column:
-    named = F.instr(F.lit(MONTH_ABBREVIATIONS), F.lower(part))
-    by_name = F.when(named % 3 == 1, (named + 2) / 3).cast("int")
-    return F.when(F.length(part) == 3, by_name).otherwise(_int(part))
-
-
-def assemble_time(parts: Column) -> Column:
-    """Build a ``timestamp_ntz`` from a canonical parts array; NULL when not a real time."""
-    year, month, day = _int(parts[0]), _month(parts[1]), _int(parts[2])
-    hour = F.coalesce(_int(parts[3]), F.lit(0))
-    minute = F.coalesce(_int(parts[4]), F.lit(0))
-    second = F.coalesce(_int(parts[5]), F.lit(0))
-    half = F.upper(parts[6])
-    hour24 = (
-        F.when(half == "", F.when(hour <= 23, hour))
-        .when((hour >= 1) & (hour <= 12), hour % 12 + F.when(half == "PM", 12).otherwise(0))
-    )
-    ok = (minute <= 59) & (second <= 59)
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second))
-
-
-def canonical_time(text: Column, layouts: list[tuple[str, str]]) -> Column:
-    """Rewrite a stripped time text by the first matching layout; NULL when none matches."""
-    return F.coalesce(*[F.when(text.rlike(p), F.regexp_replace(text, p, r)) for p, r in layouts])
+def _cast(text: Column) -> Column:
+    return text.try_cast("timestamp_ntz")
 
 
-def split_parts(canonical: Column) -> Column:
-    return F.split(canonical, r"\|", -1)
+def fixed_width_time(text: Column) -> tuple[Column, Column]:
+    """(applies, value) for yyyy-MM-dd[ HH:mm[:ss]], also with a T, which exports mostly use."""
+    return text.rlike(_FIXED_WIDTH), _cast(text)
 
 
-def _at(text: Column, pos: int, char: str) -> Column:
-    return F.substring(text, pos, 1) == F.lit(char)
+def _clock(text: Column) -> Column:
+    """What follows the date of a numeric layout, on the 24-hour clock; NULL for an hour that the 12-hour clock lacks."""
+    hour = F.regexp_extract(text, " ([0-9]+):", 1).try_cast("int")
+    hour24 = F.when(hour.between(1, 12), hour % 12 + F.when(text.rlike("[Pp][Mm]$"), 12).otherwise(0))
+    # Of h:mm AM, the minutes start five characters before the end.
+    half_day = F.concat(F.lit(" "), hour24.cast("string"), F.lit(":"), F.substring(text, -5, 2))
+    return F.when(text.rlike("[Mm]$"), half_day).otherwise(F.regexp_replace(text, "^[^ ]+", ""))
 
 
-def _num(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).try_cast("int")
+def _named_month(text: Column) -> Column:
+    place = F.instr(F.lit(MONTH_ABBREVIATIONS), F.lower(F.substring(text, -8, 3)))
+    month = F.when(place % 3 == 1, ((place + 2) / 3).cast("int").cast("string"))
+    return F.concat(F.substring(text, -4, 4), F.lit("-"), month, F.lit("-"), F.substring_index(text, " ", 1))
 
 
-def _checked(year, month, day, hour, minute, second) -> Column:
-    ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+def year_first_text(text: Column) -> Column:
+    """A stripped time text with its date as year-month-day, read day first; NULL for any other layout."""
+    return (
+        F.when(text.rlike(_YEAR_LAST), F.concat(F.regexp_replace(text, _NUMERIC_DATE, "$3-$2-$1"), _clock(text)))
+        .when(text.rlike(_YEAR_FIRST), F.when(text.contains("/"), F.translate(text, "/", "-")).otherwise(text))
+        .when(text.rlike(_NAMED_MONTH), _named_month(text))
+    )
 
 
-def fixed_width_time(text: Column) -> tuple[Column, Column]:
-    """(applies, value) for the zero-padded layouts that exports mostly use.
-
-    Recognized without regular expressions: the text with its digits
-    removed must be exactly the layout's separators, at the layout's
-    positions, so every other character is a digit. The value is the same
-    as the general readings give: yyyy-MM-dd[ HH:mm[:ss]] and
-    yyyy-MM-ddTHH:mm:ss read year first; dd/MM/yyyy HH:mm and
-    MM/dd/yyyy hh:mm AM/PM read day first, else month first.
-    """
-    seps = F.translate(text, "0123456789", "")
-    n = F.length(text)
-    year_first = (
-        ((n == 10) & (seps == "--"))
-        | ((n == 16) & (seps == "-- :") & _at(text, 14, ":"))
-        | ((n == 19) & seps.isin("-- ::", "--T::") & _at(text, 14, ":") & _at(text, 17, ":"))
-    ) & _at(text, 5, "-") & _at(text, 8, "-")
-    year_first &= (n == 10) | _at(text, 11, " ") | ((n == 19) & _at(text, 11, "T"))
-    clock = F.when(n >= 16, _num(text, 12, 2)).otherwise(0)
-    minute = F.when(n >= 16, _num(text, 15, 2)).otherwise(0)
-    second = F.when(n == 19, _num(text, 18, 2)).otherwise(0)
-    year_first_value = _checked(_num(text, 1, 4), _num(text, 6, 2), _num(text, 9, 2), clock, minute, second)
-
-    numeric_date = _at(text, 3, "/") & _at(text, 6, "/") & _at(text, 11, " ") & _at(text, 14, ":")
-    day_month_24h = (n == 16) & (seps == "// :") & numeric_date
-    half = F.upper(F.substring(text, 18, 2))
-    day_month_12h = (n == 19) & F.upper(seps).isin("// : AM", "// : PM") & numeric_date & _at(text, 17, " ")
-    h12 = _num(text, 12, 2)
-    hour24 = F.when(day_month_24h, h12).when(
-        (h12 >= 1) & (h12 <= 12), h12 % 12 + F.when(half == "PM", 12).otherwise(0)
-    )
-    first, second_part, yr, mins = _num(text, 1, 2), _num(text, 4, 2), _num(text, 7, 4), _num(text, 15, 2)
-    day_month_value = F.coalesce(
-        _checked(yr, second_part, first, hour24, mins, F.lit(0)),
-        _checked(yr, first, second_part, hour24, mins, F.lit(0)),
-    )
-    applies = year_first | day_month_24h | day_month_12h
-    value = F.when(year_first, year_first_value).when(day_month_24h | day_month_12h, day_month_value)
-    return applies, value
+def read_time(text: Column, year_first: Column) -> Column:
+    """The value of a stripped time text; ``year_first`` is its :func:`year_first_text`."""
+    applies, value = fixed_width_time(text)
+    month_first = F.when(text.rlike(_YEAR_LAST), F.regexp_replace(year_first, "^([0-9]+)-([0-9]+)-([0-9]+)", "$1-$3-$2"))
+    return F.when(applies, value).otherwise(F.coalesce(_cast(year_first), _cast(month_first)))
 
 
 def time_stages(columns: list[str]) -> tuple[list[dict], list[str]]:
@@ -148,33 +87,15 @@ def time_stages(columns: list[str]) -> tuple[list[dict], list[str]]:
 def _time_stages(columns: tuple[str, ...]) -> tuple[list[dict], list[str]]:
     """Staged projections that parse the named raw time columns, and the helper columns to drop.
 
-    Stage 1 strips the text; stage 2 applies the fixed-width fast path;
-    stage 3 runs the general readings only where the fast path does not
-    apply; stage 4 picks the result.
+    Stage 1 strips the text, stage 2 puts the year first, stage 3 reads the
+    value.
     """
-    tmp = {c: (f"__{c}_text", f"__{c}_fast", f"__{c}_fastv", f"__{c}_pref", f"__{c}_alt") for c in columns}
-    fast = {c: fixed_width_time(F.col(tmp[c][0])) for c in columns}
     stages = [
-        {tmp[c][0]: strip_space(F.col(c)) for c in columns},
-        {**{tmp[c][1]: fast[c][0] for c in columns}, **{tmp[c][2]: fast[c][1] for c in columns}},
-        {
-            **{
-                tmp[c][3]: F.when(~F.col(tmp[c][1]), split_parts(canonical_time(F.col(tmp[c][0]), PREFERRED_LAYOUTS)))
-                for c in columns
-            },
-            **{
-                tmp[c][4]: F.when(~F.col(tmp[c][1]), split_parts(canonical_time(F.col(tmp[c][0]), FALLBACK_LAYOUTS)))
-                for c in columns
-            },
-        },
-        {
-            c: F.when(F.col(tmp[c][1]), F.col(tmp[c][2])).otherwise(
-                F.coalesce(assemble_time(F.col(tmp[c][3])), assemble_time(F.col(tmp[c][4])))
-            )
-            for c in columns
-        },
+        {f"__{c}_text": strip_space(F.col(c)) for c in columns},
+        {f"__{c}_iso": year_first_text(F.col(f"__{c}_text")) for c in columns},
+        {c: read_time(F.col(f"__{c}_text"), F.col(f"__{c}_iso")) for c in columns},
     ]
-    return stages, [name for names in tmp.values() for name in names]
+    return stages, [f"__{c}_{part}" for c in columns for part in ("text", "iso")]
 
 
 def apply_stages(df: DataFrame, *staged: tuple[list[dict], list[str]]) -> DataFrame:
@@ -196,10 +117,8 @@ def with_parsed_times(df: DataFrame, columns: list[str]) -> DataFrame:
     Readings are tried in a fixed order (year first, day first, month first,
     named month) and the first valid calendar date and time wins, so
     ``08/04/2025`` is 8 April, ``04/25/2025`` is 25 April and
-    ``31/02/2025 10:00`` is NULL. Zero-padded layouts take a fast path
-    without regular expressions; other texts go through the general
-    readings. The work is staged over helper columns so that each step runs
-    once per value and the generated code stays small.
+    ``31/02/2025 10:00`` is NULL. The work is staged over helper columns so
+    that each step runs once per value and the generated code stays small.
     """
     return apply_stages(df, time_stages(columns))
 
@@ -211,10 +130,7 @@ def parse_ticket_time(c: Column | str) -> Column:
     jobs, where staging keeps the generated code compact.
     """
     text = strip_space(F.col(c) if isinstance(c, str) else c)
-    return F.coalesce(
-        assemble_time(split_parts(canonical_time(text, PREFERRED_LAYOUTS))),
-        assemble_time(split_parts(canonical_time(text, FALLBACK_LAYOUTS))),
-    )
+    return read_time(text, year_first_text(text))
 
 
 def hours_between(start: Column, end: Column) -> Column:

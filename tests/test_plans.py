@@ -1,5 +1,7 @@
 """Physical plan shape: one shuffle for cleaning, broadcast lookups, no Python in batch jobs."""
 
+import re
+
 from deskmetrics import catalog
 
 
@@ -29,3 +31,14 @@ def test_scan_prunes_columns(spark, data_dir):
     df = catalog.raw_tickets(spark, str(data_dir / "sf0.001")).select("customer_id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<customer_id:string>" in plan
+
+
+def test_cleaning_code_is_short_enough_to_be_compiled(spark, data_dir, capsys):
+    """Java never compiles a method of more than 8,000 bytes, and runs it many times slower."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        catalog.clean_table(spark, str(data_dir / "sf0.001")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
