@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.labels import normalize_label
 from deskmetrics.functions.numbers import with_parsed_numbers
 from deskmetrics.functions.times import with_parsed_times
+from deskmetrics.operators.copies import count_exact_copies
 from deskmetrics.operators.values import clean_ticket_values
 from deskmetrics.operators.validation import RULE_CODES, attach_targets, checked_targets, rejection_reason
 from deskmetrics.plans.cleaning import validated_rows
@@ -103,11 +104,7 @@ def coerce_numerics(raw: DataFrame) -> DataFrame:
 
 def exact_duplicate_count(raw: DataFrame) -> DataFrame:
     """One row: raw_rows, distinct_rows (14 ticket fields, NULL equal to NULL) and exact_duplicates."""
-    per_row = raw.groupBy(*TICKET_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    ).withColumn("exact_duplicates", F.col("raw_rows") - F.col("distinct_rows"))
+    return count_exact_copies(raw)
 
 
 def late_versions(raw: DataFrame) -> DataFrame:

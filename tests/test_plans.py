@@ -42,3 +42,9 @@ def test_cleaning_code_is_short_enough_to_be_compiled(spark, data_dir, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_copies_are_counted_without_holding_whole_lines(spark, data_dir):
+    plan = plan_text(catalog.exact_duplicate_count(spark, str(data_dir / "sf0.001")))
+    keys = [line.split("hashpartitioning(")[1].split("),")[0] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert keys and not any("category" in key for key in keys)
