@@ -57,7 +57,9 @@ def test_feed_hourly_volume_counts_first_deliveries(spark, data_dir, scratch):
     for i, (lo, hi) in enumerate([(0, 700), (700, 1400), (1400, 1 << 40)]):
         feed.filter((F.col("feed_offset") >= lo) & (F.col("feed_offset") < hi)).coalesce(1).write.parquet(f"{landing}/{i}")
     events = stream_feed.read_feed_stream(spark, f"{landing}/*", max_files_per_trigger=1)
-    stream_feed.start_hourly_volume_stream(events, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    query = stream_feed.start_hourly_volume_stream(events, f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
     got = stream_feed.read_hourly_volume(spark, f"{scratch}/out").collect()
     firsts = feed.groupBy("ticket_key", "payload").agg(F.min("feed_offset").alias("feed_offset"))
     kept = feed.join(firsts.select("feed_offset"), "feed_offset")
@@ -70,10 +72,21 @@ def test_feed_hourly_volume_counts_first_deliveries(spark, data_dir, scratch):
     assert got == want
 
 
+def test_a_batch_is_reduced_to_what_counts_in_one_shuffle(spark):
+    """Made-up lines: A has an old version, a newer one and its copy; B is rejected twice, once as a copy."""
+    old, new = {"ticket_id": "A", "updated_at": "2025-01-02 10:00:00"}, {"ticket_id": "A", "updated_at": "2025-01-03 10:00:00"}
+    bad = {"ticket_id": "B", "status": "Lost"}
+    lines = raw_rows(spark, [old, new, new, bad, bad]).withColumn("_pos", stream_tickets.export_position())
+    checked = stream_tickets.checked_lines(lines, targets(spark))
+    assert sorted((r.ticket_id, str(r.updated_at), r.rejection_reason) for r in checked.collect() if r.ticket_id == "A") == [("A", "2025-01-03 10:00:00", "")]
+    assert [r.rejection_reason for r in checked.collect() if r.ticket_id == "B"] == ["invalid_status;"]
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+
+
 def test_outputs_before_the_first_batch(spark, scratch):
     out = f"{scratch}/nothing"
     assert [r.value for r in stream_tickets.read_kpi_summary(spark, out).collect()] == [0, 0, 0] + [None] * 5
-    for read in (stream_tickets.read_clean_tickets, stream_tickets.read_weekly_volume, stream_tickets.read_team_performance, stream_tickets.read_open_alerts, stream_feed.read_hourly_volume):
+    for read in (stream_tickets.read_clean_tickets, stream_tickets.read_quarantine, stream_tickets.read_weekly_volume, stream_tickets.read_team_performance, stream_tickets.read_open_alerts, stream_feed.read_hourly_volume):
         assert read(spark, out).count() == 0
 
 
