@@ -68,23 +68,19 @@ def start_feed_ticket_stream(
 def start_hourly_volume_stream(
     events: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ):
-    """Start the hourly feed volume query: per batch, the events whose first delivery is new or now an earlier one."""
+    """Start the hourly feed volume query: per batch, the first delivery of each event in it.
+
+    The first of all batches is found on reading, so the stream keeps no state.
+    """
     event = F.sha2(F.to_json(F.struct("ticket_key", "payload")), 256).alias("event")
     delivery = F.struct("feed_offset", F.date_trunc("hour", F.col("event_time")).alias("window_start"), "ticket_key")
-    deliveries = events.groupBy(event).agg(F.min(delivery).alias("first")).select("event", "first.*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/first_deliveries/batch={batch_id}")
+        firsts = batch.groupBy(event).agg(F.min(delivery).alias("first")).select("event", "first.*")
+        write_once(firsts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/first_deliveries/batch={batch_id}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    with state_partitions(events.sparkSession):
-        return (
-            deliveries.writeStream.outputMode("update")
-            .foreachBatch(write)
-            .option("checkpointLocation", f"{checkpoint_dir}/hourly")
-            .trigger(**trigger)
-            .start()
-        )
+    return events.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint_dir}/hourly").trigger(**trigger).start()
 
 
 def read_hourly_volume(spark: SparkSession, out_dir: str) -> DataFrame:
