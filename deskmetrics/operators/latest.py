Unified tickets: shuffle and clean the rows once for both tables (unify_ticket_sources)

Symptom: the clean table and the rejected rows were each built from the raw lines, so all rows of all delivery paths were shuffled and cleaned twice.
Evidence: two stages wrote 371 MB of shuffle each over the same 2,951,961 rows (0.07 GB of input).
Fix: latest versions and rejected rows leave one pass and are written together; both tables are then read from that file, without a shuffle.
Effect: at 1 GB of input CPU 2004 -> 1774 s, shuffle 8.62 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.32 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 11742 -> 6827 s, shuffle 51.90 -> 25.95 GB, spill 0.00 -> 0.00 GB, read 13.08 -> 14.04 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2413 -> 1269 s, shuffle 8.85 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.36 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -13,11 +13,11 @@ def latest_order(position: str = FIRST_POSITION) -> list:
     return [F.col("updated_at").desc_nulls_first(), F.col(position).desc()]
 
 
-def keep_latest(valid: DataFrame, key: str = PARTITION_KEY, position: str = FIRST_POSITION) -> DataFrame:
+def keep_latest(valid: DataFrame, key: str | list[str] = PARTITION_KEY, position: str = FIRST_POSITION) -> DataFrame:
     """One row per ``key``: the greatest updated_at, NULL greatest, later input row on ties.
 
     Partitioned by the same key as the copy removal, so no new shuffle is
-    needed.
+    needed, also not when further columns follow it in ``key``.
     """
     newest = Window.partitionBy(key).orderBy(*latest_order(position))
     return valid.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") == 1).drop("_rank")

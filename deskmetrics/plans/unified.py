@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.operators.copies import PARTITION_KEY
 from deskmetrics.operators.latest import keep_latest
 from deskmetrics.operators.sla import with_sla_fields
 from deskmetrics.plans.cleaning import rejected_from_validated, valid_rows, validated_rows
 from deskmetrics.plans.feed_cleaning import FEED_ORDER, FeedClean, feed_raw_rows
-from deskmetrics.schemas import CLEAN_FIELDS, INPUT_ORDER, TICKET_FIELDS
+from deskmetrics.schemas import CLEAN_FIELDS, INPUT_ORDER, TARGET_FIELDS, TICKET_FIELDS
+from deskmetrics.session import new_run_dir
+from deskmetrics.sources.attempts import write_attempt
 from deskmetrics.sources.feed import ingest_ticket_feed
 
 SOURCE = "kept_source"
@@ -26,6 +29,10 @@ def unify_ticket_sources(exports: DataFrame, feeds: dict[str, DataFrame], target
     ``exports`` are scanned export lines; ``feeds`` maps a path's name to its
     events. Copies are dropped within a path. Each ticket keeps its latest
     valid version, and ``kept_source`` names the path that brought it.
+
+    The rows are shuffled and cleaned once: the latest versions and the
+    rejected rows are written together below the checkpoint folder, and both
+    tables read them from there.
     """
     ingests = {name: ingest_ticket_feed(events) for name, events in feeds.items()}
     order = [*INPUT_ORDER, *FEED_ORDER]
@@ -38,9 +45,14 @@ def unify_ticket_sources(exports: DataFrame, feeds: dict[str, DataFrame], target
 
     rows = reduce(DataFrame.unionByName, [lined_up(name, rows) for name, rows in paths.items()])
     validated = validated_rows(rows, targets, ["path_rank", *order], [SOURCE])
-    clean = with_sla_fields(keep_latest(valid_rows(validated))).select(*CLEAN_FIELDS, SOURCE)
+    # Each rejected row is a group of its own, so it stays and displaces no version of its ticket.
+    grouped = validated.withColumn("_rejected", F.when(F.col("rejection_reason") != "", F.monotonically_increasing_id()))
+    outcomes = keep_latest(grouped, [PARTITION_KEY, "_rejected"]).select(*TICKET_FIELDS, *TARGET_FIELDS, SOURCE, "rejection_reason")
+    spark = exports.sparkSession
+    settled = spark.read.parquet(write_attempt(outcomes, new_run_dir(spark, "unified_outcomes")))
+    clean = with_sla_fields(valid_rows(settled)).select(*CLEAN_FIELDS, SOURCE)
     unreadable = reduce(DataFrame.unionByName, [ingest.quarantine.withColumn("source", F.lit(name)) for name, ingest in ingests.items()])
-    return FeedClean(clean, rejected_from_validated(validated), unreadable)
+    return FeedClean(clean, rejected_from_validated(settled), unreadable)
 
 
 def feed_export_overlap(exported: DataFrame, fed: DataFrame) -> DataFrame:

@@ -30,3 +30,15 @@ def test_latest_version_of_any_path_is_kept(spark):
     assert sorted(r.source for r in result.unreadable.collect()) == ["feed", "sync_feed"]
     both = feed_export_overlap(clean_tickets(exports, targets(spark)), clean_feed_tickets(sync, targets(spark)).clean)
     assert {r.ticket_id: r.kept_source for r in both.collect()} == {t: kept[t] for t in "ABCD"}
+
+
+def test_rows_of_all_paths_are_cleaned_once(spark):
+    """Made-up rows: A is rejected twice beside its valid versions, two lines have no ticket_id, one line comes twice."""
+    bad = [{"ticket_id": "A", "status": s} for s in ("Lost", "lost", None)]
+    lines = [{"ticket_id": "A"}, *bad, bad[0], {"ticket_id": "A", "updated_at": LATER}, {"ticket_id": None}, {"ticket_id": None, "csat_score": "1"}]
+    result = unify_ticket_sources(raw_rows(spark, lines), {"feed": events(spark, [bad[0], {"ticket_id": ""}])}, targets(spark))
+    assert [(r.ticket_id, str(r.updated_at), r.kept_source) for r in result.clean.collect()] == [("A", LATER, "exports")]
+    rejected = sorted((r.ticket_id or "", r.rejection_reason) for r in result.rejected.collect())
+    assert rejected == [("", "missing_ticket_id;")] * 3 + [("A", "invalid_status;")] * 4
+    for table in (result.clean, result.rejected):
+        assert "RepartitionByExpression" not in table._jdf.queryExecution().optimizedPlan().toString()
