@@ -39,20 +39,26 @@ def merge_versions(new: DataFrame, kept: DataFrame | None) -> DataFrame:
     """Each ticket's versions after ``new`` ones arrive.
 
     ``_is`` marks the winner and ``_was`` the one before, ``_tied`` the
-    versions that later ones compete with.
+    versions that later ones compete with. One shuffle by ticket serves all steps,
+    and the order in which copies are found is that of tickets as well.
     """
     rows = new.select(*VERSION_COLUMNS, F.lit(False).alias("_was"), F.lit(None).cast("bigint").alias("_batch"))
     ticket = Window.partitionBy("ticket_id")
     if kept is not None:
         rows = rows.unionByName(kept.select(*VERSION_COLUMNS, F.col("_is").alias("_was"), "_batch", "_tied").where("_tied").drop("_tied"))
+    rows = rows.repartition("ticket_id")
+    if kept is not None:
         rows = rows.withColumn("_last", F.max("_batch").over(ticket)).where("_batch is null or _batch = _last")
-    content = Window.partitionBy("ticket_id", "_content")
+    content = Window.partitionBy("ticket_id", "_content").orderBy("_pos")
+    all_copies = content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    version = F.struct("_ukey", "_pos", "_content")
     firsts = (
-        rows.withColumns({"_was": F.max("_was").over(content), "_copy": F.row_number().over(content.orderBy("_pos"))})
+        rows.withColumns({"_was": F.max("_was").over(all_copies), "_copy": F.row_number().over(content)})
         .where("_copy = 1")
-        .withColumns({"_tied": F.col("_ukey") == F.max("_ukey").over(ticket), "_rank": F.row_number().over(ticket.orderBy(F.desc("_ukey"), F.desc("_pos")))})
+        .withColumn("_newest", F.max(version).over(ticket))
+        .withColumns({"_is": version == F.col("_newest"), "_tied": F.col("_ukey") == F.col("_newest._ukey")})
     )
-    return firsts.where("_tied or _was").select(*VERSION_COLUMNS, "_was", (F.col("_rank") == 1).alias("_is"), "_tied")
+    return firsts.where("_tied or _was").select(*VERSION_COLUMNS, "_was", "_is", "_tied")
 
 
 def write_versions(new: DataFrame, folder: str, batch_id: int) -> DataFrame:

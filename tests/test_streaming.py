@@ -12,12 +12,17 @@ from deskmetrics.streaming import feed as stream_feed
 from deskmetrics.streaming import state
 from deskmetrics.streaming import tickets as stream_tickets
 from tests.helpers import raw_rows, targets
+from tests.test_plans import exchanges, plan_text
 
 
 def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def sorts(text):
+    return sum(line.lstrip(" :+-").startswith("Sort [") for line in text.splitlines())
+
+
 def land(raw_table, landing, months):
     """Write the export lines of the given export months as one Parquet file per month."""
     for month in months:
@@ -81,6 +86,7 @@ def test_a_batch_is_reduced_to_what_counts_in_one_shuffle(spark):
     assert sorted((r.ticket_id, str(r.updated_at), r.rejection_reason) for r in checked.collect() if r.ticket_id == "A") == [("A", "2025-01-03 10:00:00", "")]
     assert [r.rejection_reason for r in checked.collect() if r.ticket_id == "B"] == ["invalid_status;"]
     assert checked._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+    assert sorts(plan_text(stream_tickets.checked_lines(lines, targets(spark).hint("broadcast")))) == 1
 
 
 def test_outputs_before_the_first_batch(spark, scratch):
@@ -114,3 +120,13 @@ def test_ticket_versions_are_kept_over_many_batches(spark, scratch):
     for i in range(3, 13):
         assert batch(i, [("A", i, f"{i:02}", f"a{i}")]) == {("A", f"a{i}", False, True), ("A", f"a{i - 1 if i > 3 else 0}", True, False)}
     assert batch(13, [("B", 6, "00", "b2")]) == {("B", "b2", False, True), ("B", "b1", True, False)}
+
+
+def test_versions_are_merged_in_one_shuffle_and_one_sort(spark):
+    """Made-up versions of three tickets, that arrive once more in the next micro-batch."""
+    new = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in state.VERSION_COLUMNS])
+    first = state.merge_versions(new, None)
+    second = state.merge_versions(new, first.withColumn("_batch", F.lit(0)))
+    assert (exchanges(plan_text(first)), sorts(plan_text(first))) == (1, 1)
+    assert {(r._was, r._is, r._tied) for r in first.collect()} == {(False, True, True)}
+    assert {(r._was, r._is, r._tied) for r in second.collect()} == {(True, True, True)}
