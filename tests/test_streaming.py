@@ -130,3 +130,20 @@ def test_versions_are_merged_in_one_shuffle_and_one_sort(spark):
     assert (exchanges(plan_text(first)), sorts(plan_text(first))) == (1, 1)
     assert {(r._was, r._is, r._tied) for r in first.collect()} == {(False, True, True)}
     assert {(r._was, r._is, r._tied) for r in second.collect()} == {(True, True, True)}
+
+
+def test_weekly_team_and_total_outputs_add_up_one_table(spark, scratch):
+    """Made-up changes: two weeks, a ticket that leaves its team, and one with an empty team name."""
+    moved = {"created_at": "2025-03-10 09:00:00", "resolved_at": "2025-03-10 10:30:00"}
+    made = [(1, {}), (1, moved), (-1, {"assigned_team": "Billing"}), (1, {"assigned_team": "NA"}), (1, {"assigned_team": " "})]
+    rows = [clean_tickets(raw_rows(spark, [{"ticket_id": str(i)} | v]), targets(spark)).withColumn("_change", F.lit(c)) for i, (c, v) in enumerate(made)]
+    reduce(DataFrame.union, rows).write.parquet(f"{scratch}/changes")
+    changes = spark.read.parquet(f"{scratch}/changes")
+    stream_tickets.ticket_measures(changes).write.parquet(f"{scratch}/measures")
+    outputs = stream_tickets.batch_outputs(changes, spark.read.parquet(f"{scratch}/measures"))
+    names = (stream_tickets.WEEKLY, stream_tickets.TEAMS, stream_tickets.TOTALS)
+    assert all("/measures/" in file for name in names for file in outputs[name].inputFiles())
+    weekly, teams, totals = (outputs[name] for name in names)
+    assert rows_of(weekly) == [("2025-03-03/2025-03-09", 2), ("2025-03-10/2025-03-16", 1)]
+    assert rows_of(teams.select("assigned_team", "tickets", "hours_sum")) == [("Account", 2, 3.5), ("Billing", -1, -2), ("Unknown", 1, 2)]
+    assert rows_of(totals.select("tickets", "response_sum", "hours_sum", "csat_n")) == [(3, 60, 5.5, 3)]
